@@ -215,20 +215,20 @@ def decode_frames(records: DataFrame) -> DataFrame:
     return df
 
 
-def decode_packets(records: DataFrame) -> DataFrame:
+def decode_packets(records: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Decoded packets with the packet table's columns (``PACKET_COLUMNS``).
 
     The result ends in an observation of decode counts (records, clean
     records).  Besides reporting progress, the observation keeps later
     filters on decoded columns from being pushed back into the decode, where
     Catalyst would inline the whole chain of offset expressions into the
-    filter condition.
+    filter condition.  Input columns named in ``keep`` are carried along.
     """
     df = decode_frames(records)
     if "sensor" not in df.columns:
         df = df.withColumn("sensor", F.lit(None).cast("string"))
     name = f"decode_{uuid.uuid4().hex[:12]}"
-    return df.select(*PACKET_COLUMNS).observe(
+    return df.select(*PACKET_COLUMNS, *keep).observe(
         name,
         F.count(F.lit(1)).alias("records"),
         F.count_if(F.col("decode_status") == "ok").alias("ok_records"),

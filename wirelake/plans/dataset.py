@@ -53,3 +53,26 @@ def packets(spark: SparkSession, folder: str) -> DataFrame:
         ingest_sequence_records(spark, raw_records(spark, folder), sensors(spark, folder), staging)
 
     return publish_table(spark, build, path)
+
+
+def capture_files(spark: SparkSession, folder: str) -> DataFrame:
+    """The capture-file archive listing (``path``, ``content``, ...)."""
+    return load(spark, folder, "capture_files")
+
+
+def capture_packet_table_path(spark: SparkSession, folder: str) -> str:
+    return job_dir(spark, "capture_packets", path_fingerprint(table_path(folder, "capture_files")))
+
+
+def capture_packets(spark: SparkSession, folder: str) -> DataFrame:
+    """The decoded packet table of the capture-file archive, built on first
+    use."""
+    from wirelake.plans.ingest import ingest_capture_files
+
+    apply_job_conf(spark)
+    path = capture_packet_table_path(spark, folder)
+
+    def build(staging: str) -> None:
+        ingest_capture_files(spark, capture_files(spark, folder), staging, f"{staging}_rejected")
+
+    return publish_table(spark, build, path)

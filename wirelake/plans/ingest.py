@@ -35,7 +35,7 @@ KEY = ["capture_id", "record_pos"]
 
 def with_capture_date(df: DataFrame) -> DataFrame:
     """Add the UTC date of ``ts_ns`` (NULL when the time is unknown)."""
-    seconds = F.floor(F.col("ts_ns") / F.lit(1_000_000_000))
+    seconds = F.expr("ts_ns div 1000000000")
     return df.withColumn(DATE_COLUMN, F.to_date(F.timestamp_seconds(seconds)))
 
 
@@ -150,3 +150,26 @@ def path_fingerprint(path: str) -> str:
         st = os.stat(p)
         return f"{p}:{st.st_size}:{int(st.st_mtime)}"
     return path
+
+
+def decode_capture_records(records: DataFrame) -> DataFrame:
+    """Decode framed capture-file records; a cut last record is
+    ``truncated`` whatever its bytes decode to."""
+    packets = decode_packets(records, keep=("cut",))
+    status = F.when(F.col("cut"), F.lit("truncated")).otherwise(F.col("decode_status"))
+    return packets.withColumn("decode_status", status).drop("cut")
+
+
+def ingest_capture_files(
+    spark: SparkSession, files: DataFrame, table_path: str, rejected_path: str | None = None
+) -> DataFrame:
+    """Validate, frame and decode a capture-file listing and append the
+    packets to the packet table; rejected files are written with a reason to
+    ``rejected_path`` when given.  Returns the table."""
+    from wirelake.sources.captures import read_capture_files, rejected_files
+
+    packets = decode_capture_records(read_capture_files(files))
+    table = ingest_packets(spark, packets, table_path)
+    if rejected_path:
+        rejected_files(files).write.mode("overwrite").parquet(rejected_path)
+    return table

@@ -15,11 +15,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wirelake.operators import filters, traffic
+from wirelake.operators import archive, checksum, filters, quality, traffic
 from wirelake.operators.decode import tcp_flag, tcp_header_complete
 from wirelake.operators.views import hex_dump as render_hex
 from wirelake.operators.views import src_view as build_src_view
-from wirelake.plans import dataset
+from wirelake.plans import dataset, search
 from wirelake.plans.reports import (
     retransmission_report as build_retransmission_report,
 )
@@ -28,6 +28,8 @@ from wirelake.plans.reports import (
 )
 from wirelake.plans.reports import write_matrix_csv, write_series_csv
 from wirelake.session import job_dir
+from wirelake.sources import captures, requests
+from wirelake.sources import reports as report_files
 from wirelake.sources.sequence import all_records_header, distinct_records
 
 #: Report window: the capture day, half-open, in UTC.
@@ -331,3 +333,131 @@ def host_retransmission_rate(spark: SparkSession, folder: str) -> DataFrame:
 def conversation_throughput(spark: SparkSession, folder: str) -> DataFrame:
     p = _conversation(_packets(spark, folder))
     return build_throughput_report(p, "100ms", REPORT_WINDOW)
+
+
+# --- exports -------------------------------------------------------------------
+
+EXPORT_RANGE = ("2024-03-04 08:30:00", "2024-03-04 08:45:00")
+SQL_SEARCH = "SELECT pcapByte FROM src WHERE src regexp '10.20.0.5' or dst regexp '10.20.0.5'"
+
+
+def time_range_export(spark: SparkSession, folder: str) -> DataFrame:
+    out = job_dir(spark, "time_range_export", folder)
+    return search.time_range_export(_packets(spark, folder), *EXPORT_RANGE, out)
+
+
+def host_export(spark: SparkSession, folder: str) -> DataFrame:
+    out = job_dir(spark, "host_export", folder)
+    return search.host_export(_packets(spark, folder), WEB_SERVER, out, "regex")
+
+
+def conversation_export(spark: SparkSession, folder: str) -> DataFrame:
+    packets = _packets(spark, folder)
+    ends = sample_conversation(packets)
+    out = job_dir(spark, "conversation_export", folder)
+    if ends is None:
+        return search.export_captures(packets.limit(0), out)
+    return search.conversation_export(packets, *ends, out)
+
+
+def sql_search_export(spark: SparkSession, folder: str) -> DataFrame:
+    out = job_dir(spark, "sql_search_export", folder)
+    return search.sql_search_export(spark, _packets(spark, folder), SQL_SEARCH, out)
+
+
+def search_and_measure(spark: SparkSession, folder: str) -> DataFrame:
+    searches = [
+        {"kind": "host", "pattern": WEB_SERVER, "match": "regex"},
+        {"kind": "time", "start": "2024-03-04 08:00:00", "end": "2024-03-04 09:00:00"},
+    ]
+    return search.search_and_measure(_packets(spark, folder), searches, "bytes", "1s", REPORT_WINDOW)
+
+
+# --- console requests ----------------------------------------------------------
+
+
+def parse_search_requests(spark: SparkSession, folder: str) -> DataFrame:
+    return requests.parse_search_requests(dataset.load(spark, folder, "search_requests"))
+
+
+def run_search_requests(spark: SparkSession, folder: str) -> DataFrame:
+    parsed = parse_search_requests(spark, folder)
+    return search.run_search_requests(spark, parsed, _packets(spark, folder))
+
+
+def saved_search_throughput(spark: SparkSession, folder: str) -> DataFrame:
+    parsed = parse_search_requests(spark, folder)
+    return search.saved_search_throughput(spark, parsed, _packets(spark, folder))
+
+
+# --- data quality --------------------------------------------------------------
+
+
+def duplicate_records(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.duplicate_records(dataset.raw_records(spark, folder))
+
+
+def late_records(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.late_records(dataset.records(spark, folder))
+
+
+def capture_time_coverage(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.capture_time_coverage(dataset.records(spark, folder))
+
+
+def timestamp_anomalies(spark: SparkSession, folder: str) -> DataFrame:
+    recs = all_records_header(dataset.raw_records(spark, folder), "us", dataset.sensors(spark, folder))
+    return quality.timestamp_anomalies(recs, *REPORT_WINDOW)
+
+
+def truncated_capture_audit(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.truncated_capture_audit(dataset.records(spark, folder), dataset.sensors(spark, folder))
+
+
+def udp_checksum_audit(spark: SparkSession, folder: str) -> DataFrame:
+    audit = checksum.udp_checksum_audit(_packets(spark, folder))
+    return audit.select("capture_id", "record_pos", "udp_length", "udpsum", "valid")
+
+
+def udp_checksum_failures_by_host(spark: SparkSession, folder: str) -> DataFrame:
+    return checksum.checksum_failures_by_host(checksum.udp_checksum_audit(_packets(spark, folder)))
+
+
+# --- old reports ---------------------------------------------------------------
+
+
+def read_report_files(spark: SparkSession, folder: str) -> DataFrame:
+    return report_files.read_report_files(dataset.load(spark, folder, "report_files"))
+
+
+def report_file_audit(spark: SparkSession, folder: str) -> DataFrame:
+    return report_files.report_file_audit(dataset.load(spark, folder, "report_files"))
+
+
+# --- capture-file archive ------------------------------------------------------
+
+CAPTURE_INGEST_COLUMNS = [
+    "capture_id", "record_pos", "link_type", "ts_ns", "cap_len", "orig_len", "record_len", "ip_version",
+    "protocol", "src", "dst", "src_port", "dst_port", "tcp_seq", "len", "ttl", "decode_status",
+]
+
+
+def read_capture_files(spark: SparkSession, folder: str) -> DataFrame:
+    recs = captures.read_capture_files(dataset.capture_files(spark, folder))
+    return recs.select("capture_id", "record_pos", "link_type", "ts_ns", "cap_len", "orig_len", "frame")
+
+
+def capture_inventory(spark: SparkSession, folder: str) -> DataFrame:
+    return captures.capture_inventory(dataset.capture_files(spark, folder))
+
+
+def ingest_capture_files(spark: SparkSession, folder: str) -> DataFrame:
+    return dataset.capture_packets(spark, folder).select(*CAPTURE_INGEST_COLUMNS)
+
+
+def archive_throughput(spark: SparkSession, folder: str) -> DataFrame:
+    return build_throughput_report(dataset.capture_packets(spark, folder), "1s", REPORT_WINDOW)
+
+
+def duplicate_capture_files(spark: SparkSession, folder: str) -> DataFrame:
+    return archive.duplicate_files(dataset.capture_files(spark, folder))

@@ -29,7 +29,7 @@ SENSOR_COLUMNS = ["sensor", "link_type", "ts_unit"]
 #: Largest sensor registry that is shipped to every task as a broadcast.
 MAX_BROADCAST_SENSORS = 100_000
 
-RECORD_COLUMNS = ["capture_id", "record_pos", "sensor", "link_type", "ts_ns", "cap_len", "orig_len", "frame"]
+RECORD_COLUMNS = ["capture_id", "record_pos", "sensor", "link_type", "ts_sec", "ts_ns", "cap_len", "orig_len", "frame"]
 
 
 def load_raw_records(spark: SparkSession, path: str) -> DataFrame:
