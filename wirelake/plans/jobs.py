@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wirelake.operators import archive, checksum, filters, quality, traffic
+from wirelake.operators import archive, checksum, filters, http, quality, reassembly, traffic
 from wirelake.operators.decode import tcp_flag, tcp_header_complete
 from wirelake.operators.views import hex_dump as render_hex
 from wirelake.operators.views import src_view as build_src_view
@@ -461,3 +461,47 @@ def archive_throughput(spark: SparkSession, folder: str) -> DataFrame:
 
 def duplicate_capture_files(spark: SparkSession, folder: str) -> DataFrame:
     return archive.duplicate_files(dataset.capture_files(spark, folder))
+
+
+# --- reassembly and HTTP -------------------------------------------------------
+
+DATAGRAM_COLUMNS = [
+    "capture_id", "first_record_pos", "src", "dst", "ip_id", "ip_protocol", "fragments", "status", "payload",
+    "protocol", "src_port", "dst_port",
+]
+
+
+def reassemble_datagrams(spark: SparkSession, folder: str) -> DataFrame:
+    return reassembly.reassemble_datagrams(_packets(spark, folder)).select(*DATAGRAM_COLUMNS)
+
+
+def reassemble_tcp(spark: SparkSession, folder: str) -> DataFrame:
+    return reassembly.reassemble_tcp(_packets(spark, folder))
+
+
+def reassemble_tcp_on_push(spark: SparkSession, folder: str) -> DataFrame:
+    return reassembly.reassemble_tcp(_packets(spark, folder), flush_on_push=True)
+
+
+def http_headers(spark: SparkSession, folder: str) -> DataFrame:
+    return http.http_headers(reassembly.reassemble_tcp(_packets(spark, folder)))
+
+
+def http_host_counts(spark: SparkSession, folder: str) -> DataFrame:
+    return http.http_host_counts(http_headers(spark, folder))
+
+
+def http_header_names(spark: SparkSession, folder: str) -> DataFrame:
+    return http.http_header_names(http_headers(spark, folder))
+
+
+def fragment_status_summary(spark: SparkSession, folder: str) -> DataFrame:
+    return http.fragment_status_summary(reassembly.reassemble_datagrams(_packets(spark, folder)))
+
+
+def tcp_stream_status_summary(spark: SparkSession, folder: str) -> DataFrame:
+    return http.tcp_stream_status_summary(reassembly.reassemble_tcp(_packets(spark, folder)))
+
+
+def http_from_capture_files(spark: SparkSession, folder: str) -> DataFrame:
+    return http.http_headers(reassembly.reassemble_tcp(dataset.capture_packets(spark, folder)))
