@@ -12,14 +12,16 @@ other values.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wirelake.operators import archive, checksum, filters, http, quality, reassembly, traffic
+from wirelake.operators import archive, checksum, filters, http, quality, reassembly, sketches, traffic
 from wirelake.operators.decode import tcp_flag, tcp_header_complete
 from wirelake.operators.views import hex_dump as render_hex
 from wirelake.operators.views import src_view as build_src_view
-from wirelake.plans import dataset, search
+from wirelake.plans import dataset, search, upsert
 from wirelake.plans.reports import (
     retransmission_report as build_retransmission_report,
 )
@@ -27,8 +29,9 @@ from wirelake.plans.reports import (
     throughput_report as build_throughput_report,
 )
 from wirelake.plans.reports import write_matrix_csv, write_series_csv
-from wirelake.session import job_dir
+from wirelake.session import job_dir, ship_package
 from wirelake.sources import captures, requests
+from wirelake.streaming import pipelines
 from wirelake.sources import reports as report_files
 from wirelake.sources.sequence import all_records_header, distinct_records
 
@@ -505,3 +508,75 @@ def tcp_stream_status_summary(spark: SparkSession, folder: str) -> DataFrame:
 
 def http_from_capture_files(spark: SparkSession, folder: str) -> DataFrame:
     return http.http_headers(reassembly.reassemble_tcp(dataset.capture_packets(spark, folder)))
+
+
+# --- approximate aggregates ----------------------------------------------------
+
+
+def approx_distinct_hosts_per_minute(spark: SparkSession, folder: str) -> DataFrame:
+    return sketches.approx_distinct_hosts_per_minute(_packets(spark, folder))
+
+
+def approx_distinct_flows_per_sensor(spark: SparkSession, folder: str) -> DataFrame:
+    return sketches.approx_distinct_flows_per_sensor(_packets(spark, folder))
+
+
+def approx_packet_size_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    return sketches.approx_packet_size_quantiles(_packets(spark, folder))
+
+
+def approx_top_talkers(spark: SparkSession, folder: str) -> DataFrame:
+    ship_package(spark)
+    return sketches.approx_top_talkers(_packets(spark, folder), 20)
+
+
+# --- table maintenance ---------------------------------------------------------
+
+
+def upsert_packet_table(spark: SparkSession, folder: str) -> DataFrame:
+    """Merge every record into a table that lacks the first capture file:
+    the merged table must equal the full packet table."""
+    packets = _packets(spark, folder).drop("capture_date")
+    first = dataset.raw_records(spark, folder).agg(F.min("file_path")).collect()[0][0]
+    run = f"{job_dir(spark, 'upsert_packet_table', folder)}/{uuid.uuid4().hex[:12]}"
+    existing = packets.filter(F.col("capture_id") != F.lit(first))
+    upsert.upsert_packets(spark, existing, f"{run}/table", f"{run}/staging-0")
+    merged = upsert.upsert_packets(spark, packets, f"{run}/table", f"{run}/staging-1")
+    return merged.select("capture_id", "record_pos", "ts_ns", "record_len", "protocol", "decode_status")
+
+
+# --- streaming -----------------------------------------------------------------
+
+
+def _stream_run(spark: SparkSession, name: str, folder: str) -> str:
+    return f"{job_dir(spark, name, folder)}/{uuid.uuid4().hex[:12]}"
+
+
+def stream_ingest_records(spark: SparkSession, folder: str) -> DataFrame:
+    run = _stream_run(spark, "stream_ingest_records", folder)
+    stream = pipelines.record_stream(spark, folder)
+    pipelines.stream_ingest(
+        spark, stream, dataset.sensors(spark, folder), f"{run}/table", f"{run}/quarantine", f"{run}/checkpoint"
+    )
+    return spark.read.parquet(f"{run}/table").select(*INGEST_COLUMNS)
+
+
+def stream_throughput(spark: SparkSession, folder: str) -> DataFrame:
+    run = _stream_run(spark, "stream_throughput", folder)
+    stream = pipelines.record_stream(spark, folder)
+    pipelines.stream_throughput(spark, stream, dataset.sensors(spark, folder), REPORT_WINDOW, run, f"{run}/checkpoint")
+    return pipelines.throughput_result(spark, run)
+
+
+def stream_retransmission_rate(spark: SparkSession, folder: str) -> DataFrame:
+    run = _stream_run(spark, "stream_retransmission_rate", folder)
+    stream = pipelines.record_stream(spark, folder)
+    pipelines.stream_retransmission(spark, stream, dataset.sensors(spark, folder), REPORT_WINDOW, run, f"{run}/checkpoint")
+    return pipelines.retransmission_result(spark, run)
+
+
+def stream_tcp_reassembly(spark: SparkSession, folder: str) -> DataFrame:
+    run = _stream_run(spark, "stream_tcp_reassembly", folder)
+    stream = pipelines.record_stream(spark, folder)
+    pipelines.stream_tcp_reassembly(spark, stream, dataset.sensors(spark, folder), f"{run}/out", f"{run}/checkpoint")
+    return spark.read.parquet(f"{run}/out").drop("batch_id")

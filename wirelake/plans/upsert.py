@@ -1,0 +1,49 @@
+"""Merge a re-sent or corrected batch of records into the packet table.
+
+Incoming rows replace existing rows with the same ``(capture_id,
+record_pos)``; new keys are inserted; other rows stay.  The merge rewrites
+only the date partitions that receive incoming rows: the merged rows of
+those partitions are written with dynamic partition overwrite, so every
+other partition keeps its files untouched.  A partition is replaced only
+when its new files are committed, so readers never see a half-merged
+partition.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+
+from wirelake.plans.ingest import DATE_COLUMN, KEY, table_exists, with_capture_date
+
+
+def merge_rows(existing: DataFrame, incoming: DataFrame) -> DataFrame:
+    """The union of keys, incoming values where both sides have a key."""
+    incoming = incoming.dropDuplicates(KEY)
+    kept = existing.join(incoming.select(*KEY), KEY, "left_anti")
+    return kept.unionByName(incoming.select(*existing.columns))
+
+
+def upsert_packets(spark: SparkSession, incoming: DataFrame, table_path: str, staging_path: str) -> DataFrame:
+    """Merge decoded ``incoming`` packets into the table at ``table_path``.
+
+    The merged partitions are staged under ``staging_path`` (the read of the
+    old rows must finish before their files are replaced), then written over
+    the table's matching partitions.  Returns the merged table.
+    """
+    incoming = with_capture_date(incoming)
+    if not table_exists(spark, table_path):
+        incoming.dropDuplicates(KEY).write.mode("overwrite").partitionBy(DATE_COLUMN).parquet(table_path)
+        return spark.read.parquet(table_path)
+    table = spark.read.parquet(table_path)
+    touched = incoming.select(DATE_COLUMN).distinct()
+    affected = table.join(touched, [DATE_COLUMN], "left_semi")
+    merged = merge_rows(affected, incoming.select(*table.columns))
+    merged.write.mode("overwrite").partitionBy(DATE_COLUMN).parquet(staging_path)
+    staged = spark.read.parquet(staging_path)
+    (
+        staged.write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy(DATE_COLUMN)
+        .parquet(table_path)
+    )
+    return spark.read.parquet(table_path)

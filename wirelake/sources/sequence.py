@@ -110,9 +110,9 @@ def with_record_header(df: DataFrame, ts_unit: str | None = None) -> DataFrame:
     )
 
 
-def read_sequence_records(raw: DataFrame, sensors: DataFrame) -> DataFrame:
-    """The typed records table of registered sensors (see module docs)."""
-    registered, _ = split_registered(distinct_records(raw), sensors)
+def typed_records(registered: DataFrame) -> DataFrame:
+    """Registered raw records (with ``link_type``, ``ts_unit``) as typed
+    records, without removing repeated rows."""
     return (
         with_record_header(registered)
         .withColumnRenamed("file_path", "capture_id")
@@ -121,6 +121,12 @@ def read_sequence_records(raw: DataFrame, sensors: DataFrame) -> DataFrame:
     )
 
 
+def read_sequence_records(raw: DataFrame, sensors: DataFrame) -> DataFrame:
+    """The typed records table of registered sensors (see module docs)."""
+    registered, _ = split_registered(distinct_records(raw), sensors)
+    return typed_records(registered)
+
+
 def quarantined_records(raw: DataFrame, sensors: DataFrame) -> DataFrame:
     """Distinct records whose sensor is missing from the registry."""
     _, quarantined = split_registered(distinct_records(raw), sensors)
