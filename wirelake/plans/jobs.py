@@ -62,7 +62,9 @@ def ingest_sequence_records(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def read_sequence_records(spark: SparkSession, folder: str) -> DataFrame:
-    return dataset.records(spark, folder)
+    return dataset.records(spark, folder).select(
+        "capture_id", "record_pos", "sensor", "link_type", "ts_ns", "cap_len", "orig_len", "frame"
+    )
 
 
 def decode_packets(spark: SparkSession, folder: str) -> DataFrame:
