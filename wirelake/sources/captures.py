@@ -358,8 +358,8 @@ def _writer_classes():
 
 def write_captures(records: DataFrame, path: str, partitions: int | None = None) -> None:
     """Write ``records`` (``record`` bytes as a nanosecond capture record,
-    ``link_type``, ``ts_ns``, ``capture_id``, ``record_pos``) as capture files
-    under ``path``.
+    ``link_type``, ``ts_ns``, ``capture_id``, ``record_pos``, optionally
+    ``cap_len``) as capture files under ``path``.
 
     Rows are range-partitioned and sorted on ``(ts_ns, capture_id,
     record_pos)``, so files in name order hold the records in time order.
@@ -368,7 +368,10 @@ def write_captures(records: DataFrame, path: str, partitions: int | None = None)
     spark = records.sparkSession
     ship_package(spark)
     spark.dataSource.register(_writer_classes())
-    longest = records.agg(F.max(F.length("record") - 16).alias("m")).collect()[0]["m"] or 0
+    # The snap length pass reads only the captured-length column when the
+    # rows carry one, not the frames themselves.
+    size = F.col("cap_len") if "cap_len" in records.columns else F.length("record") - 16
+    longest = records.agg(F.max(size).alias("m")).collect()[0]["m"] or 0
     snaplen = max(65536, int(longest))
     order = ["ts_ns", "capture_id", "record_pos"]
     ranged = records.repartitionByRange(partitions, *order) if partitions else records.repartitionByRange(*order)
