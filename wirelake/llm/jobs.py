@@ -6,7 +6,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wirelake.llm import bpe_automaton, near_dup, packing, substring_dedup, token_count, toxicity
+from wirelake.llm import (
+    bpe_automaton,
+    html_text,
+    line_dedup,
+    near_dup,
+    packing,
+    page_layouts,
+    substring_dedup,
+    token_count,
+    top_k,
+    toxicity,
+    vector_dedup,
+)
 
 #: Documents over this many tokens don't fit a short context.
 TOKEN_LIMIT = 512
@@ -60,3 +72,26 @@ def encoded_documents(spark: SparkSession, folder: str) -> DataFrame:
         F.sha2("ids", 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
     )
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The five nearest vectors of every fiftieth one."""
+    return top_k.top_inner_products(table(spark, folder, "embeddings"), "vec_id % 50 = 0")
+
+
+def documents_without_repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's text without runs of lines that occurred before."""
+    found = line_dedup.without_repeated_lines(table(spark, folder, "documents"))
+    return found.select("doc_id", "text")
+
+
+def near_duplicate_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The near-duplicate group of each vector, and which one to keep."""
+    return vector_dedup.near_duplicate_vectors(table(spark, folder, "embeddings"))
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of each web page and its length."""
+    model = html_text.train(page_layouts.labelled_pages(600))
+    found = html_text.extract_text(table(spark, folder, "pages").select("page_id", "url", "html"), model)
+    return found.select("page_id", "url", "text", F.char_length("text").cast("long").alias("n_chars"))

@@ -182,3 +182,11 @@ def score(documents: DataFrame, lexicon: Lexicon, text_column: str = "text", sco
     rows = documents.select(F.struct(*kept).alias("row"), F.col(text_column).alias("text"))
     found = rows.mapInArrow(run, rows.select("row", F.lit(0.0).alias("score")).schema)
     return found.select("row.*", F.col("score").alias(score_column))
+
+
+def without_toxic(documents: DataFrame, lexicon: Lexicon, text_column: str = "text", reject_from: float = 0.5) -> DataFrame:
+    """The documents that score below ``reject_from``, with all their columns."""
+    name = "toxicity"
+    while name in documents.columns:
+        name += "_"
+    return score(documents, lexicon, text_column, name).where(F.col(name) < reject_from).drop(name)
