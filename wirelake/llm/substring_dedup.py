@@ -106,7 +106,7 @@ def _deal(window: int, frequent: list[int]):
                 starts, counts = _runs(change)
                 row, done = s.row[starts], settled[starts]
                 at = np.concatenate(([0], np.cumsum(np.where(done, 0, counts))))
-                spread = arrays.mix(s.path[starts])  # settled rows may go anywhere
+                spread = arrays.mix(s.path[starts] ^ arrays.mix(ids[row]))  # settled rows may go anywhere
                 yield pa.record_batch(
                     [
                         pa.array(np.where(done, spread, key[starts]).view(np.int64)),
