@@ -10,6 +10,8 @@ from collections.abc import Callable
 from functools import lru_cache
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 
 NONE = np.int32(2**31 - 1)
@@ -22,8 +24,6 @@ BYTE_LEVEL = regex.compile(
     r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\p{White_Space}\p{L}\p{N}]+|\p{White_Space}+(?!\P{White_Space})|\p{White_Space}+"""
 )
 WORD_LEVEL = regex.compile(r"""'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\p{White_Space}\p{L}\p{N}]+""")
-WHITE_SPACE = regex.compile(r"\p{White_Space}+")
-SEPARATORS = regex.compile("[\x1c-\x1f]")
 
 
 def tokenizer_text(name: str, folder: str | None = None) -> str:
@@ -140,18 +140,42 @@ class WordIds:
     """
 
     def __init__(self, encode: Callable[[list[str]], list[bytes]], specials: dict[str, int]) -> None:
-        self.encode, self.specials, self.known = encode, specials, {}
-
-    def __call__(self, texts: list[str | None]) -> list[bytes]:
-        split = [
-            [(WHITE_SPACE.split(p) if SEPARATORS.search(p) else p.split(), s) for p, s in split_specials(t or "", self.specials)] for t in texts
-        ]
+        self.encode = encode
+        self.specials = {s: t.to_bytes(4, "little") for s, t in specials.items()}
+        self.known = dict(self.specials)
+
+    def __call__(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all texts end to end, and each text's offsets."""
+        texts = pc.fill_null(texts, "")
+        for special in self.specials:  # the blanks around it are dropped again
+            texts = pc.replace_substring(texts, special, f" {special} ")
+        lists = pc.ascii_split_whitespace(texts)
+        found = lists.flatten().dictionary_encode()
+        stretches, number = found.dictionary.to_pylist(), found.indices.to_numpy()
         if len(self.known) > MEMORY:
-            self.known.clear()
-        new = list({w for parts in split for words, _ in parts for w in words} - self.known.keys())
+            self.known = dict(self.specials)
+        new = [s for s in stretches if s not in self.known]
         self.known.update(zip(new, self.encode(new)))
-        get = self.known.__getitem__
-        return [b"".join(b"".join(map(get, words)) + (b"" if s is None else s.to_bytes(4, "little")) for words, s in parts) for parts in split]
+        parts = [self.known[s] for s in stretches]
+        ids = np.frombuffer(b"".join(parts), "<u4")
+        sizes = np.array([len(p) for p in parts], np.int64) // 4
+        starts = np.cumsum(sizes) - sizes
+        at = np.concatenate(([0], np.cumsum(sizes[number])))
+        place = np.arange(at[-1]) + np.repeat(starts[number] - at[:-1], sizes[number])
+        return ids[place], at[lists.offsets.to_numpy() - lists.offsets[0].as_py()]
+
+
+def encode_stretches(stretches: list[str], encode_words: Callable[[list[str]], tuple[np.ndarray, np.ndarray]]) -> list[bytes]:
+    """Ids of stretches without white space, as little-endian bytes.
+
+    ``encode_words`` gives the tokens of pre-split words end to end, with each
+    word's offsets.
+    """
+    words = [WORD_LEVEL.findall(s) for s in normal_form("\n".join(stretches)).split("\n")] if stretches else []
+    tokens, at = encode_words([w for ws in words for w in ws])
+    at = at[np.concatenate(([0], np.cumsum([len(ws) for ws in words], dtype=np.int64)))] * 4
+    data = tokens.astype("<u4").tobytes()
+    return [data[a:b] for a, b in zip(at[:-1].tolist(), at[1:].tolist())]
 
 
 def normal_form(text: str) -> str:

@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wirelake.llm import arrays
-from wirelake.llm.bpe import NONE, WORD_LEVEL, PairMap, WordIds, merges, normal_form, tokenizer_text
+from wirelake.llm.bpe import NONE, PairMap, WordIds, encode_stretches, merges, tokenizer_text
 from wirelake.session import ship_package
 
 
@@ -127,20 +127,12 @@ class Automaton:
         order = np.lexsort((np.concatenate(turn), owner))
         return np.concatenate(tokens)[order], np.concatenate(([0], np.cumsum(np.bincount(owner, minlength=len(words)))))
 
-    def encode_chunks(self, chunks: list[str]) -> list[bytes]:
-        """Ids of stretches without white space, as little-endian bytes."""
-        words = [WORD_LEVEL.findall(normal_form(c)) for c in chunks]
-        tokens, at = self.encode([w for ws in words for w in ws])
-        at = at[np.concatenate(([0], np.cumsum([len(ws) for ws in words], dtype=np.int64)))] * 4
-        data = tokens.astype("<u4").tobytes()
-        return [data[a:b] for a, b in zip(at[:-1].tolist(), at[1:].tolist())]
-
 
 @lru_cache(maxsize=1)
 def encoder(file: str) -> WordIds:
     """One encoder per worker process, so that later tasks know its words."""
     machine = Automaton(file)
-    return WordIds(machine.encode_chunks, machine.table.specials)
+    return WordIds(lambda stretches: encode_stretches(stretches, machine.encode), machine.table.specials)
 
 
 def encode(
@@ -159,7 +151,7 @@ def encode(
         ids = encoder(file)
         for whole in batches:
             for batch in arrays.slices(whole, "text"):
-                yield pa.record_batch([batch.column("id"), pa.array(ids(batch.column("text").to_pylist()), pa.binary())], ["id", "ids"])
+                yield pa.record_batch([batch.column("id"), arrays.binaries(*ids(batch.column("text")))], ["id", "ids"])
 
     rows = documents.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).alias("text"))
     return rows.mapInArrow(run, "id long, ids binary").withColumnRenamed("id", id_column)

@@ -9,9 +9,8 @@ rank among the documents of its length.
 
 from __future__ import annotations
 
-import json
 from collections.abc import Iterator
-from functools import lru_cache
+from functools import lru_cache, partial
 
 import numpy as np
 import pyarrow as pa
@@ -19,8 +18,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wirelake.llm import arrays
-from wirelake.llm.bpe import WordIds, tokenizer_text
+from wirelake.llm.bpe import WordIds, encode_stretches, merges, tokenizer_text
 from wirelake.llm.scratch import stored
+from wirelake.llm.token_count import surviving_symbols
 from wirelake.session import ship_package
 
 CAPACITY = 4096
@@ -157,15 +157,9 @@ def pack(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
 
 @lru_cache(maxsize=1)
 def _encoder(file: str) -> WordIds:
-    from tokenizers import Tokenizer
-
-    tokenizer = Tokenizer.from_str(file)
-
-    def encode(chunks: list[str]) -> list[bytes]:
-        found = tokenizer.encode_batch_fast(chunks, add_special_tokens=False)
-        return [np.array(e.ids, "<u4").tobytes() for e in found]
-
-    return WordIds(encode, {t["content"]: t["id"] for t in json.loads(file)["added_tokens"]})
+    """One encoder per worker process, so that later tasks know its words."""
+    table = merges(file)
+    return WordIds(lambda stretches: encode_stretches(stretches, partial(surviving_symbols, table)), table.specials)
 
 
 def token_pieces(
@@ -186,20 +180,26 @@ def token_pieces(
     """
     ship_package(documents.sparkSession)
     file = tokenizer_text(tokenizer, folder)
-    end = end_token.to_bytes(4, "little")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode = _encoder(file)
         for whole in batches:
             for batch in arrays.slices(whole, "text"):
-                row, piece, start, length, ids = [], [], [], [], []
-                for i, found in enumerate(encode(batch.column("text").to_pylist())):
-                    found += end
-                    for k, a in enumerate(range(0, len(found), 4 * capacity)):
-                        part = found[a : a + 4 * capacity]
-                        row.append(i), piece.append(k), start.append(a // 4), length.append(len(part) // 4), ids.append(part)
+                ids, at = encode(batch.column("text"))
+                ids = np.insert(ids, at[1:], end_token)
+                sizes = np.diff(at) + 1
+                pieces = -(-sizes // capacity)
+                row = np.repeat(np.arange(len(sizes)), pieces)
+                piece = np.arange(len(row)) - (np.cumsum(pieces) - pieces)[row]
+                length = np.minimum(capacity, sizes[row] - piece * capacity)
                 yield pa.record_batch(
-                    [batch.column("id").take(pa.array(row)), pa.array(piece, pa.int32()), pa.array(start), pa.array(length), pa.array(ids, pa.binary())],
+                    [
+                        batch.column("id").take(pa.array(row)),
+                        pa.array(piece.astype(np.int32)),
+                        pa.array(piece * capacity),
+                        pa.array(length),
+                        arrays.binaries(ids, np.concatenate(([0], np.cumsum(length)))),
+                    ],
                     ["id", "piece", "start", "length", "ids"],
                 )
 

@@ -23,10 +23,11 @@ from wirelake.session import ship_package
 WIDE_GAP = regex.compile(r" \p{White_Space}|\p{White_Space} ")
 
 
-def surviving_symbols(table: Merges, words: list[str]) -> np.ndarray:
-    """How many tokens each pre-token becomes."""
+def surviving_symbols(table: Merges, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    """The tokens of all pre-tokens end to end, and each one's offsets."""
     data, at = table.symbols(words)
     counts = np.diff(at)
+    left: list[tuple[np.ndarray, np.ndarray]] = []
     symbol = table.base[data]
     word = np.repeat(np.arange(len(words)), counts)
     last = np.zeros(len(symbol), bool)
@@ -42,6 +43,7 @@ def surviving_symbols(table: Merges, words: list[str]) -> np.ndarray:
         if done.any():
             counts[word[starts[done]]] = lengths[done]
             stay = np.repeat(~done, lengths)
+            left.append((word[~stay], symbol[~stay]))
             symbol, word, last, rank = symbol[stay], word[stay], last[stay], rank[stay]
             least, lengths = least[~done], lengths[~done]
             if not len(symbol):
@@ -62,7 +64,11 @@ def surviving_symbols(table: Merges, words: list[str]) -> np.ndarray:
         rank[near] = NONE
         near = near[~last[near]]
         rank[near] = table.ranks.get(symbol[near], symbol[near + 1])
-    return counts
+    at = np.concatenate(([0], np.cumsum(counts)))
+    if not left:
+        return np.zeros(0, np.int32), at
+    owner, tokens = (np.concatenate(x) for x in zip(*left))
+    return tokens[np.argsort(owner, kind="stable")], at
 
 
 class TokenCounter:
@@ -83,11 +89,11 @@ class TokenCounter:
         chunks = [[self._chunks(p) for p, _ in ps] for ps in parts]
         if len(self.known) > MEMORY:
             self.known.clear()
-        new = list({c for ps in chunks for cs in ps for c in cs} - self.known.keys())
+        new = list({c for ps in chunks for cs in ps for c in cs}.difference(self.known))
         words = [BYTE_LEVEL.findall(c) for c in new]
-        counts = np.concatenate(([0], np.cumsum(surviving_symbols(self.table, [w for ws in words for w in ws]))))
+        _, ends = surviving_symbols(self.table, [w for ws in words for w in ws])
         at = np.concatenate(([0], np.cumsum([len(ws) for ws in words], dtype=np.int64)))
-        self.known.update(zip(new, np.diff(counts[at]).tolist()))
+        self.known.update(zip(new, np.diff(ends[at]).tolist()))
         get = self.known.__getitem__
         return [sum(sum(map(get, cs)) for cs in c) + len(p) - 1 for c, p in zip(chunks, parts)]
 
