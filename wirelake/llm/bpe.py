@@ -118,6 +118,13 @@ def byte_letters() -> list[str]:
     return [chr(b if b in plain else next(spare)) for b in range(256)]
 
 
+def token_names(text: str) -> list[str]:
+    """Each token's string in the tokenizer file, by id."""
+    file = json.loads(text)
+    names = {t: name for name, t in file["model"]["vocab"].items()} | {t["id"]: t["content"] for t in file["added_tokens"]}
+    return [names.get(t, "") for t in range(max(names) + 1)]
+
+
 @lru_cache(maxsize=2)
 def merges(text: str) -> Merges:
     return Merges(text)
@@ -139,8 +146,8 @@ class WordIds:
     into little-endian 32-bit ids.
     """
 
-    def __init__(self, encode: Callable[[list[str]], list[bytes]], specials: dict[str, int]) -> None:
-        self.encode = encode
+    def __init__(self, encode: Callable[[list[str]], list[bytes]], specials: dict[str, int], memory: int = MEMORY) -> None:
+        self.encode, self.memory = encode, memory
         self.specials = {s: t.to_bytes(4, "little") for s, t in specials.items()}
         self.known = dict(self.specials)
 
@@ -152,7 +159,7 @@ class WordIds:
         lists = pc.ascii_split_whitespace(texts)
         found = lists.flatten().dictionary_encode()
         stretches, number = found.dictionary.to_pylist(), found.indices.to_numpy()
-        if len(self.known) > MEMORY:
+        if len(self.known) > self.memory:
             self.known = dict(self.specials)
         new = [s for s in stretches if s not in self.known]
         self.known.update(zip(new, self.encode(new)))

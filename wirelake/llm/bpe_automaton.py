@@ -23,10 +23,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wirelake.llm import arrays
-from wirelake.llm.bpe import NONE, PairMap, WordIds, encode_stretches, merges, tokenizer_text
+from wirelake.llm.bpe import NONE, PairMap, WordIds, encode_stretches, merges, token_names, tokenizer_text
 from wirelake.session import ship_package
 
 
+#: Words remembered per worker; the automaton's tables need memory too.
+WORDS_KNOWN = 300_000
+
+
 class Automaton:
     """The deterministic automaton compiled from a tokenizer file."""
 
@@ -132,7 +136,7 @@ class Automaton:
 def encoder(file: str) -> WordIds:
     """One encoder per worker process, so that later tasks know its words."""
     machine = Automaton(file)
-    return WordIds(lambda stretches: encode_stretches(stretches, machine.encode), machine.table.specials)
+    return WordIds(lambda stretches: encode_stretches(stretches, machine.encode), machine.table.specials, WORDS_KNOWN)
 
 
 def encode(
@@ -150,7 +154,7 @@ def encode(
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         ids = encoder(file)
         for whole in batches:
-            for batch in arrays.slices(whole, "text"):
+            for batch in arrays.slices(whole, "text", 1 << 20):
                 yield pa.record_batch([batch.column("id"), arrays.binaries(*ids(batch.column("text")))], ["id", "ids"])
 
     rows = documents.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).alias("text"))
@@ -167,13 +171,9 @@ def decode(encoded: DataFrame, ids_column: str = "ids", tokenizer: str = "word_b
     file = tokenizer_text(tokenizer, folder)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table = merges(file)
-        names = [""] * (max([*table.vocabulary.values(), *table.specials.values()]) + 1)
-        for name, token in [*table.vocabulary.items(), *table.specials.items()]:
-            names[token] = name
-        labels = pa.array(names)
+        labels = pa.array(token_names(file))
         for whole in batches:
-            for batch in arrays.slices(whole, "ids"):
+            for batch in arrays.slices(whole, "ids", 1 << 20):
                 ids, at = arrays.numbers(batch.column("ids"), "<u4")
                 lists = pa.ListArray.from_arrays(pa.array(at.astype(np.int32)), labels.take(pa.array(ids)))
                 yield pa.record_batch([batch.column("row"), pc.binary_join(lists, " ")], ["row", "decoded"])
