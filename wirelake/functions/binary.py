@@ -87,26 +87,11 @@ def ipv6_text(hex_text: Column, offset: ColumnOrInt) -> Column:
     return F.when(F.length(hex_text) >= (off + 16) * 2, F.lower(F.concat_ws(":", *groups)))
 
 
-def slice_bytes(data: Column, offset: ColumnOrInt, length: ColumnOrInt) -> Column:
-    """``length`` bytes of ``data`` from 0-based ``offset``; empty when the
-    range is empty, clamped to the bytes present."""
-    off = _lit(offset)
-    n = _lit(length)
-    return F.when(n <= 0, F.lit(b"").cast("binary")).otherwise(
-        F.substring(data, off + 1, n.cast("int"))
-    )
-
-
 def to_hex_lower(data: Column) -> Column:
     """Two lower-case hex digits per byte, leading zeros kept."""
     return F.lower(F.hex(data))
 
 
-def u16_hex_bytes(value: Column) -> Column:
-    """A 16-bit value as 2 big-endian bytes."""
-    return F.unhex(F.lpad(F.hex(value.cast("long")), 4, "0"))
-
-
 def u32_le_bytes(value: Column) -> Column:
     """A value in [0, 2^32) as 4 little-endian bytes."""
     h = F.lpad(F.hex(value.cast("long")), 8, "0")

@@ -57,8 +57,3 @@ def bin_label(bin_col: Column, width: str | int) -> Column:
     time zone, which the jobs pin to UTC)."""
     pattern = "HH:mm:ss.S" if width_ns(width) < NS_PER_SECOND else "HH:mm:ss"
     return F.date_format(bin_start(bin_col, width), pattern)
-
-
-def ns_of_timestamp(ts: Column) -> Column:
-    """Nanoseconds since the epoch of a timestamp column."""
-    return F.unix_micros(ts) * F.lit(1000)

@@ -5,27 +5,34 @@ a zero byte, protocol 17, UDP length) and the first ``udp_length`` bytes of
 the datagram, checksum field included, an odd last byte padded with zero.
 ``udpsum = 0xFFFF - folded sum``; 0 means the checksum is right.
 
-The sum is a native ``aggregate`` over the datagram's 16-bit words.  Higher
-order functions are not code-generated, so the audit keeps them in their own
-projection over UDP packets only.
+Words are summed with NumPy over Arrow batches, so the cost grows with the
+datagram's length.  Only UDP packets with a checksum reach that step.
 """
 
 from __future__ import annotations
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType
 
 from wirelake.functions.binary import u16
+from wirelake.session import ship_package
 
 
-def _word_sum(hex_text: Column) -> Column:
-    """Sum of the big-endian 16-bit words of hex text (length a multiple of 4)."""
-    n_words = F.length(hex_text) / 4
-    return F.aggregate(
-        F.sequence(F.lit(0), (n_words - 1).cast("int")),
-        F.lit(0).cast("long"),
-        lambda acc, i: acc + F.conv(F.substring(hex_text, i * 4 + 1, F.lit(4)), 16, 10).cast("long"),
-    )
+@F.pandas_udf(LongType())
+def _word_sum(data: pd.Series) -> pd.Series:
+    """Sum of the big-endian 16-bit words of each value, an odd last byte
+    padded with zero."""
+
+    def total(value: bytes | None) -> int | None:
+        if value is None:
+            return None
+        words = np.frombuffer(value + b"\0" if len(value) % 2 else value, ">u2")
+        return int(words.sum(dtype=np.int64))
+
+    return data.map(total).astype("Int64")
 
 
 def _fold(total: Column) -> Column:
@@ -39,28 +46,18 @@ def udp_checksum_audit(packets: DataFrame) -> DataFrame:
     ``udpsum`` is NULL when no checksum was sent (wire value 0) or fewer than
     ``udp_length`` bytes were captured; ``valid`` is ``udpsum = 0``.
     """
+    ship_package(packets.sparkSession)
     udp = packets.filter((F.col("ip_version") == 4) & (F.col("protocol") == "UDP"))
     l4 = F.col("l4_offset")
     ip_off = l4 - F.col("ip_header_length")
-    dgram_hex = F.hex(F.substring("frame", l4 + 1, F.col("udp_length")))
-    addr_hex = F.hex(F.substring("frame", ip_off + 13, F.lit(8)))
-    udp = udp.withColumns(
-        {
-            "dgram_hex": dgram_hex,
-            "addr_hex": addr_hex,
-            "wire_sum": u16(F.hex(F.substring("frame", l4 + 7, F.lit(2))), 0),
-        }
-    )
-    padded = F.when(F.length("dgram_hex") % 4 == 2, F.concat(F.col("dgram_hex"), F.lit("00"))).otherwise(
-        F.col("dgram_hex")
-    )
-    pseudo = _word_sum(F.col("addr_hex")) + F.lit(17) + F.col("udp_length").cast("long")
-    total = pseudo + _word_sum(padded)
-    complete = (F.length("dgram_hex") == F.col("udp_length") * 2) & (F.length("addr_hex") == 16)
-    udpsum = F.when(complete & (F.col("wire_sum") != 0), (F.lit(0xFFFF) - _fold(total)).cast("int"))
-    return udp.withColumn("udpsum", udpsum).withColumn(
-        "valid", F.when(F.col("udpsum").isNotNull(), F.col("udpsum") == 0)
-    ).drop("dgram_hex", "addr_hex", "wire_sum")
+    datagram = F.substring("frame", l4 + 1, F.col("udp_length"))
+    addresses = F.substring("frame", ip_off + 13, F.lit(8))
+    complete = (F.length(datagram) == F.col("udp_length")) & (F.length(addresses) == 8)
+    sent = u16(F.hex(F.substring("frame", l4 + 7, F.lit(2))), 0) != 0
+    udp = udp.withColumn("summed", _word_sum(F.when(complete & sent, F.concat(addresses, datagram))))
+    total = F.col("summed") + 17 + F.col("udp_length").cast("long")
+    udp = udp.withColumn("udpsum", (F.lit(0xFFFF) - _fold(total)).cast("int")).drop("summed")
+    return udp.withColumn("valid", F.col("udpsum") == 0)
 
 
 def checksum_failures_by_host(audit: DataFrame) -> DataFrame:

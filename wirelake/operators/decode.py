@@ -235,13 +235,6 @@ def decode_packets(records: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     )
 
 
-def payload(df: DataFrame) -> Column:
-    """The transport payload bytes of each decoded packet."""
-    return F.when(
-        F.col("len") > 0, F.substring(F.col("frame"), F.col("payload_offset") + 1, F.col("len"))
-    ).otherwise(F.lit(b"").cast("binary"))
-
-
 def tcp_flag(name: str) -> Column:
     """True when the named TCP flag is set (NULL for non-TCP rows)."""
     return F.col("tcp_flags").bitwiseAND(TCP_FLAGS[name]) != 0

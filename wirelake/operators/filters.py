@@ -116,7 +116,3 @@ def bytes_predicate(offset: int, pattern: bytes) -> Column:
 
 def filter_bytes(records: DataFrame, offset: int, pattern: bytes) -> DataFrame:
     return records.filter(bytes_predicate(int(offset), bytes(pattern)))
-
-
-def whole_seconds(packets: DataFrame) -> DataFrame:
-    return packets.withColumn("sec", seconds_of())

@@ -33,9 +33,9 @@ def http_headers(streams: DataFrame, port: int = 80) -> DataFrame:
     header_lines = F.slice(lines, 2, F.greatest(F.size(lines) - 1, F.lit(0)))
     df = df.withColumn("hl", F.when(F.col("text_ok"), header_lines))
     names = F.transform(
-        "hl", lambda line: F.concat(F.lit("header_"), F.lower(F.trim(F.substring_index(line, ":", 1))))
+        "hl", lambda line: F.concat(F.lit("header_"), F.lower(F.btrim(F.substring_index(line, ":", 1), F.lit(" \t"))))
     )
-    values = F.transform("hl", lambda line: F.trim(F.substring(line, F.instr(line, ":") + 1, 1 << 30)))
+    values = F.transform("hl", lambda line: F.btrim(F.substr(line, F.instr(line, ":") + 1), F.lit(" \t")))
     df = df.withColumns(
         {
             "names": names,

@@ -93,8 +93,3 @@ def approx_top_talkers(packets: DataFrame, k: int = 20, counters: int = 2000) ->
     order = [F.col("bytes").desc(), F.col("host").asc()]
     top = merged.orderBy(*order).limit(k)
     return top.select(F.row_number().over(Window.orderBy(*order)).cast("int").alias("rank"), "host", "bytes")
-
-
-def exact_host_bytes(packets: DataFrame) -> DataFrame:
-    """Exact bytes per host, for checking the sketch."""
-    return host_traffic(packets).select("host", "bytes")

@@ -64,10 +64,13 @@ def segment_counts(packets: DataFrame, width: str | int) -> DataFrame:
 
 
 def rate_pct(duplicates: Column, total: Column) -> Column:
-    """``100 × duplicates / total`` rounded half-even to 2 decimals, computed
-    in decimal arithmetic from the integer counts; NULL when total is 0."""
-    exact = duplicates.cast("decimal(38,0)") * F.lit(100) / total.cast("decimal(38,0)")
-    return F.when(total > 0, F.bround(exact, 2).cast("double"))
+    """``100 × duplicates / total`` rounded half-even to 2 decimals, in whole
+    numbers throughout; NULL when total is 0."""
+    scaled = duplicates.cast("long") * 10_000
+    rest = scaled % total
+    down = ((scaled - rest) / total).cast("long")
+    up = (rest * 2 > total) | ((rest * 2 == total) & (down % 2 == 1))
+    return F.when(total > 0, (down + up.cast("long")) / 100)
 
 
 def rate_cell(rate: Column, total: Column) -> Column:
@@ -240,10 +243,11 @@ def top_server_ports(packets: DataFrame) -> DataFrame:
     hosts = (
         p.select("protocol", "service_port", F.explode(F.array_compact(F.array("src", "dst"))).alias("host"))
         .distinct()
-        .groupBy("protocol", "service_port")
+        .groupBy(F.col("protocol").alias("host_protocol"), F.col("service_port").alias("host_port"))
         .agg(F.count(F.lit(1)).alias("hosts"))
     )
-    return totals.join(hosts, ["protocol", "service_port"], "left").select(
+    same = (F.col("protocol") == F.col("host_protocol")) & F.col("service_port").eqNullSafe(F.col("host_port"))
+    return totals.join(hosts, same, "left").select(
         "protocol", "service_port", "packets", "bytes", F.coalesce("hosts", F.lit(0)).alias("hosts")
     )
 

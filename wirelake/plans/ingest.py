@@ -40,11 +40,17 @@ def with_capture_date(df: DataFrame) -> DataFrame:
 
 
 def table_exists(spark: SparkSession, path: str) -> bool:
-    """True when a Parquet table has been committed at ``path``."""
+    """True when ``path`` holds data, whether or not a job marked its end.
+
+    A writer that was stopped, or leaves no ``_SUCCESS`` file, still left
+    rows that later runs must keep and not load again.
+    """
     jvm = spark.sparkContext._jvm
     hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
     fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(jvm.org.apache.hadoop.fs.Path(path + "/_SUCCESS"))
+    if not fs.exists(hadoop_path):
+        return False
+    return any(s.getPath().getName()[0] not in "_." for s in fs.listStatus(hadoop_path))
 
 
 def new_rows(spark: SparkSession, rows: DataFrame, table_path: str) -> DataFrame:
@@ -127,16 +133,15 @@ def publish_table(spark: SparkSession, build, table_path: str) -> DataFrame:
         staging_path = f"{table_path}.staging-{uuid.uuid4().hex[:12]}"
         build(staging_path)
         staging = jvm.org.apache.hadoop.fs.Path(staging_path)
+        # Some file systems move the staging folder into a target that appeared meanwhile.
+        nested = jvm.org.apache.hadoop.fs.Path(target, staging.getName())
         if not fs.rename(staging, target):
             fs.delete(staging, True)
+        elif fs.exists(nested):
+            fs.delete(nested, True)
     return spark.read.parquet(table_path)
 
 
-def packet_table_columns() -> list[str]:
-    """Columns of the packet table, partition column last."""
-    return [*PACKET_COLUMNS, DATE_COLUMN]
-
-
 def local_path(path: str) -> str:
     """Strip a ``file:`` scheme for Python file access."""
     return path.removeprefix("file://") if path.startswith("file://") else path

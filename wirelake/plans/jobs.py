@@ -340,6 +340,11 @@ def conversation_throughput(spark: SparkSession, folder: str) -> DataFrame:
     return build_throughput_report(p, "100ms", REPORT_WINDOW)
 
 
+def _new_run(spark: SparkSession, name: str, folder: str) -> str:
+    """A new folder under the job's own, so that runs never mix their files."""
+    return f"{job_dir(spark, name, folder)}/{uuid.uuid4().hex[:12]}"
+
+
 # --- exports -------------------------------------------------------------------
 
 EXPORT_RANGE = ("2024-03-04 08:30:00", "2024-03-04 08:45:00")
@@ -347,26 +352,26 @@ SQL_SEARCH = "SELECT pcapByte FROM src WHERE src regexp '10.20.0.5' or dst regex
 
 
 def time_range_export(spark: SparkSession, folder: str) -> DataFrame:
-    out = job_dir(spark, "time_range_export", folder)
+    out = _new_run(spark, "time_range_export", folder)
     return search.time_range_export(_packets(spark, folder), *EXPORT_RANGE, out)
 
 
 def host_export(spark: SparkSession, folder: str) -> DataFrame:
-    out = job_dir(spark, "host_export", folder)
+    out = _new_run(spark, "host_export", folder)
     return search.host_export(_packets(spark, folder), WEB_SERVER, out, "regex")
 
 
 def conversation_export(spark: SparkSession, folder: str) -> DataFrame:
     packets = _packets(spark, folder)
     ends = sample_conversation(packets)
-    out = job_dir(spark, "conversation_export", folder)
+    out = _new_run(spark, "conversation_export", folder)
     if ends is None:
         return search.export_captures(packets.limit(0), out)
     return search.conversation_export(packets, *ends, out)
 
 
 def sql_search_export(spark: SparkSession, folder: str) -> DataFrame:
-    out = job_dir(spark, "sql_search_export", folder)
+    out = _new_run(spark, "sql_search_export", folder)
     return search.sql_search_export(spark, _packets(spark, folder), SQL_SEARCH, out)
 
 
@@ -550,12 +555,8 @@ def upsert_packet_table(spark: SparkSession, folder: str) -> DataFrame:
 # --- streaming -----------------------------------------------------------------
 
 
-def _stream_run(spark: SparkSession, name: str, folder: str) -> str:
-    return f"{job_dir(spark, name, folder)}/{uuid.uuid4().hex[:12]}"
-
-
 def stream_ingest_records(spark: SparkSession, folder: str) -> DataFrame:
-    run = _stream_run(spark, "stream_ingest_records", folder)
+    run = _new_run(spark, "stream_ingest_records", folder)
     stream = pipelines.record_stream(spark, folder)
     pipelines.stream_ingest(
         spark, stream, dataset.sensors(spark, folder), f"{run}/table", f"{run}/quarantine", f"{run}/checkpoint"
@@ -564,21 +565,21 @@ def stream_ingest_records(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def stream_throughput(spark: SparkSession, folder: str) -> DataFrame:
-    run = _stream_run(spark, "stream_throughput", folder)
+    run = _new_run(spark, "stream_throughput", folder)
     stream = pipelines.record_stream(spark, folder)
     pipelines.stream_throughput(spark, stream, dataset.sensors(spark, folder), REPORT_WINDOW, run, f"{run}/checkpoint")
     return pipelines.throughput_result(spark, run)
 
 
 def stream_retransmission_rate(spark: SparkSession, folder: str) -> DataFrame:
-    run = _stream_run(spark, "stream_retransmission_rate", folder)
+    run = _new_run(spark, "stream_retransmission_rate", folder)
     stream = pipelines.record_stream(spark, folder)
     pipelines.stream_retransmission(spark, stream, dataset.sensors(spark, folder), REPORT_WINDOW, run, f"{run}/checkpoint")
     return pipelines.retransmission_result(spark, run)
 
 
 def stream_tcp_reassembly(spark: SparkSession, folder: str) -> DataFrame:
-    run = _stream_run(spark, "stream_tcp_reassembly", folder)
+    run = _new_run(spark, "stream_tcp_reassembly", folder)
     stream = pipelines.record_stream(spark, folder)
     pipelines.stream_tcp_reassembly(spark, stream, dataset.sensors(spark, folder), f"{run}/out", f"{run}/checkpoint")
     return spark.read.parquet(f"{run}/out").drop("batch_id")

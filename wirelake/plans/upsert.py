@@ -2,16 +2,16 @@
 
 Incoming rows replace existing rows with the same ``(capture_id,
 record_pos)``; new keys are inserted; other rows stay.  The merge rewrites
-only the date partitions that receive incoming rows: the merged rows of
-those partitions are written with dynamic partition overwrite, so every
-other partition keeps its files untouched.  A partition is replaced only
-when its new files are committed, so readers never see a half-merged
-partition.
+only the date partitions that receive incoming rows or hold old versions of
+them: their merged rows are written with dynamic partition overwrite, so
+every other partition keeps its files untouched.  Each partition is replaced
+as a whole, one after the other; running a stopped merge again finishes it.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from wirelake.plans.ingest import DATE_COLUMN, KEY, table_exists, with_capture_date
 
@@ -35,15 +35,21 @@ def upsert_packets(spark: SparkSession, incoming: DataFrame, table_path: str, st
         incoming.dropDuplicates(KEY).write.mode("overwrite").partitionBy(DATE_COLUMN).parquet(table_path)
         return spark.read.parquet(table_path)
     table = spark.read.parquet(table_path)
-    touched = incoming.select(DATE_COLUMN).distinct()
-    affected = table.join(touched, [DATE_COLUMN], "left_semi")
+    moved = table.select(DATE_COLUMN, *KEY).join(incoming.select(*KEY), KEY, "left_semi").select(DATE_COLUMN)
+    touched = incoming.select(DATE_COLUMN).union(moved).distinct().withColumnRenamed(DATE_COLUMN, "touched")
+    affected = table.join(touched, F.col(DATE_COLUMN).eqNullSafe(F.col("touched")), "left_semi")
     merged = merge_rows(affected, incoming.select(*table.columns))
+    touched_dates = {r[0] for r in touched.collect()}
     merged.write.mode("overwrite").partitionBy(DATE_COLUMN).parquet(staging_path)
-    staged = spark.read.parquet(staging_path)
+    staged = spark.read.schema(table.schema).parquet(staging_path)
+    emptied = touched_dates - {r[0] for r in staged.select(DATE_COLUMN).distinct().collect()}
     (
         staged.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(DATE_COLUMN)
         .parquet(table_path)
     )
-    return spark.read.parquet(table_path)
+    for date in emptied:  # all its rows moved to other dates
+        folder = f"{DATE_COLUMN}={date or '__HIVE_DEFAULT_PARTITION__'}"
+        staged.drop(DATE_COLUMN).limit(0).write.mode("overwrite").parquet(f"{table_path}/{folder}")
+    return spark.read.schema(table.schema).parquet(table_path)

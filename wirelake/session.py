@@ -74,12 +74,6 @@ def bounded_broadcast(df: DataFrame, max_rows: int) -> DataFrame:
     return df
 
 
-def ensure_dir(path: str) -> None:
-    """Create a local folder if it is missing (no-op for remote URIs)."""
-    if "://" not in path or path.startswith("file://"):
-        os.makedirs(path.removeprefix("file://"), exist_ok=True)
-
-
 _SHIPPED: dict[int, str] = {}
 
 

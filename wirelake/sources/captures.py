@@ -364,8 +364,13 @@ def write_captures(records: DataFrame, path: str, partitions: int | None = None)
     Rows are range-partitioned and sorted on ``(ts_ns, capture_id,
     record_pos)``, so files in name order hold the records in time order.
     The snap length written covers the longest frame in the selection.
+    ``path`` must not hold capture files yet, which would mix two selections.
     """
     spark = records.sparkSession
+    jvm = spark.sparkContext._jvm
+    pattern = jvm.org.apache.hadoop.fs.Path(f"{path}/*.pcap")
+    if pattern.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(pattern):
+        raise FileExistsError(f"{path} already holds capture files")
     ship_package(spark)
     spark.dataSource.register(_writer_classes())
     # The snap length pass reads only the captured-length column when the

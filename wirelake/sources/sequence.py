@@ -88,7 +88,7 @@ def with_record_header(df: DataFrame, ts_unit: str | None = None) -> DataFrame:
     shorter than 16 bytes gets NULL time and lengths and an empty frame.  A
     frame holds at most ``cap_len`` bytes and never more than are present.
     """
-    h = F.hex(F.substring("value", 1, 16))
+    h = F.when(F.length("value") >= 16, F.hex(F.substring("value", 1, 16)))
     unit = F.lit(ts_unit) if ts_unit is not None else F.col("ts_unit")
     seconds = hex_uint_le(h, 0, 4)
     fraction = hex_uint_le(h, 4, 4)
