@@ -55,6 +55,21 @@ def packets(spark: SparkSession, folder: str) -> DataFrame:
     return publish_table(spark, build, path)
 
 
+def quarantine(spark: SparkSession, folder: str, window: tuple[str, str]) -> DataFrame:
+    """Every record and file of the dataset that ingest sets aside, with its
+    reason; written once per input, so later jobs find the same rows."""
+    from wirelake.plans.quarantine import set_aside
+
+    apply_job_conf(spark)
+    inputs = [path_fingerprint(table_path(folder, n)) for n in ("capture_records", "sensors", "capture_files")]
+
+    def build(staging: str) -> None:
+        rows = set_aside(raw_records(spark, folder), sensors(spark, folder), capture_files(spark, folder), window)
+        rows.write.parquet(staging)
+
+    return publish_table(spark, build, job_dir(spark, "quarantine", *inputs, *window))
+
+
 def capture_files(spark: SparkSession, folder: str) -> DataFrame:
     """The capture-file archive listing (``path``, ``content``, ...)."""
     return load(spark, folder, "capture_files")

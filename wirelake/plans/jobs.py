@@ -21,7 +21,7 @@ from wirelake.operators import archive, checksum, filters, http, quality, reasse
 from wirelake.operators.decode import tcp_flag, tcp_header_complete
 from wirelake.operators.views import hex_dump as render_hex
 from wirelake.operators.views import src_view as build_src_view
-from wirelake.plans import dataset, search, upsert
+from wirelake.plans import dataset, quarantine, search, upsert
 from wirelake.plans.reports import (
     retransmission_report as build_retransmission_report,
 )
@@ -540,6 +540,12 @@ def approx_top_talkers(spark: SparkSession, folder: str) -> DataFrame:
 # --- table maintenance ---------------------------------------------------------
 
 
+def quarantine_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Count what ingest sets aside, per reason.  The records and files
+    themselves are kept under ``quarantine`` in the shared folder."""
+    return quarantine.summary(dataset.quarantine(spark, folder, REPORT_WINDOW))
+
+
 def upsert_packet_table(spark: SparkSession, folder: str) -> DataFrame:
     """Merge every record into a table that lacks the first capture file:
     the merged table must equal the full packet table."""
