@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+from tests.frames import ACK, record, tcp_frame
 from wirelake.plans import jobs
+from wirelake.sources.sequence import RAW_RECORD_SCHEMA
+from wirelake.streaming import pipelines
 
 
 def rows(df, order):
@@ -30,3 +33,32 @@ def test_stream_reassembly_emits_closed_batches(spark, data_dir):
     cols = ["capture_id", "src", "dst", "src_port", "dst_port", "batch", "segments", "status", "payload"]
     batch = jobs.reassemble_tcp(spark, folder).filter("status <> 'open'")
     assert rows(jobs.stream_tcp_reassembly(spark, folder), cols) == rows(batch, cols)
+
+
+def test_late_and_repeated_records_count_once(spark, scratch):
+    """Made-up packets in three files, the newest first, with a restart."""
+    noon = 1_709_553_600
+    sensors = spark.createDataFrame([("a", 1, "ns", 65535)], "sensor string, link_type int, ts_unit string, snaplen int")
+
+    def arrive(name: str, packets: list[tuple[int, int]]) -> None:
+        rows = [
+            {"sensor": "a", "file_path": "f", "key": key, "value": record(second * 10**9, tcp_frame("10.0.0.1", "10.0.0.2", 1000, 80, 7, ACK, b"x"))}
+            for key, second in packets
+        ]
+        spark.createDataFrame(rows, RAW_RECORD_SCHEMA).coalesce(1).write.parquet(f"{scratch}/in/capture_records-{name}.parquet")
+
+    def run() -> None:
+        stream = pipelines.record_stream(spark, f"{scratch}/in/*", "*.parquet", max_files=1)
+        window = ("2024-03-04 00:00:00", "2024-03-05 00:00:00")
+        pipelines.stream_throughput(spark, stream, sensors, window, f"{scratch}/t", f"{scratch}/t-state")
+        pipelines.stream_retransmission(spark, stream, sensors, window, f"{scratch}/r", f"{scratch}/r-state")
+
+    arrive("1", [(0, noon + 3600), (1, noon + 3600)])
+    run()
+    arrive("2", [(2, noon), (1, noon + 3600)])  # an hour late, and a copy
+    arrive("3", [(3, noon), (3, noon)])
+    run()
+    counts = {r.bin: r.packets for r in pipelines.throughput_result(spark, f"{scratch}/t").collect()}
+    assert counts == {noon: 2, noon + 3600: 2}
+    rates = {r.bin: (r.tcp_packets, r.duplicate_packets) for r in pipelines.retransmission_result(spark, f"{scratch}/r").collect()}
+    assert rates == {noon: (2, 2), noon + 3600: (2, 2)}

@@ -9,11 +9,9 @@ adding to it.
 
 * ``ingest`` appends decoded records to the packet table; the table itself
   is the de-duplication state (keys already there are skipped).
-* ``throughput`` and ``retransmission`` are event-time window aggregations
-  with a watermark that accepts records up to ``lateness`` behind the latest
-  time seen; repeated records are dropped within the watermark.  They run in
-  update mode and log every changed window; the final value of a window is
-  its latest logged value.
+* ``throughput`` and ``retransmission`` log each new packet once, with the
+  second it belongs to, and count per second from that log.  However late a
+  record arrives, it counts; a record seen in an earlier micro-batch does not.
 * ``tcp_reassembly`` keeps each flow's open batch in checkpointed state
   (``applyInPandasWithState``) and emits a batch as soon as its FIN arrives.
 """
@@ -24,7 +22,7 @@ import pickle
 from collections.abc import Iterator
 
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
@@ -32,7 +30,7 @@ from wirelake.functions.timebins import NS_PER_SECOND
 from wirelake.operators.decode import decode_packets, tcp_flag, tcp_header_complete
 from wirelake.operators.reassembly import FLOW, payload_bytes
 from wirelake.operators.traffic import SEGMENT_KEY, rate_pct, retransmission_counts
-from wirelake.plans.ingest import ingest_packets
+from wirelake.plans.ingest import ingest_packets, table_exists
 from wirelake.plans.reports import window_predicate
 from wirelake.session import ship_package
 from wirelake.sources.sequence import RAW_RECORD_SCHEMA, split_registered, typed_records
@@ -83,68 +81,72 @@ def stream_ingest(spark: SparkSession, stream: DataFrame, sensors: DataFrame, ta
     return _run(stream.writeStream.foreachBatch(ingest), checkpoint, once)
 
 
-# --- windowed aggregations -----------------------------------------------------
+# --- counts per second -----------------------------------------------------------
 
 
-def _timed_packets(stream: DataFrame, sensors: DataFrame, window, lateness: str) -> tuple[DataFrame, DataFrame]:
-    """(in-range packets with ``event_time`` under a watermark and repeats
-    dropped, out-of-range or unregistered records to quarantine)."""
+def _packets_and_rejects(stream: DataFrame, sensors: DataFrame, window) -> tuple[DataFrame, DataFrame]:
+    """(packets in the window with their second as ``bin``, out-of-range or
+    unregistered records to quarantine)."""
     registered, unregistered = split_registered(stream, sensors)
     packets = decode_packets(typed_records(registered))
     in_range = window_predicate(window)
-    timed = (
-        packets.filter(in_range)
-        .withColumn("event_time", F.timestamp_micros(F.expr("ts_ns div 1000")))
-        .withWatermark("event_time", lateness)
-        .dropDuplicatesWithinWatermark(KEY)
-    )
+    binned = packets.filter(in_range).withColumn("bin", F.expr(f"ts_ns div {NS_PER_SECOND}"))
     outside = packets.filter(~F.coalesce(in_range, F.lit(False))).select(*KEY, F.lit("out_of_range").alias("reason"))
     unknown = unregistered.select(
         F.col("file_path").alias("capture_id"), F.col("key").cast("long").alias("record_pos"), "reason"
     )
-    return timed, outside.unionByName(unknown)
+    return binned, outside.unionByName(unknown)
+
+
+def _new_packets_sink(log: str):
+    """A foreachBatch sink that logs the packets no earlier micro-batch had.
 
+    Copies of a record have the same time, so only logged packets within the
+    micro-batch's own time span are looked up.
+    """
 
-def _quarantine(quarantined: DataFrame, path: str, checkpoint: str, once: bool):
-    return _run(quarantined.writeStream.foreachBatch(_batch_sink(path)), checkpoint, once)
+    def write(batch: DataFrame, batch_id: int) -> None:
+        new = batch.dropDuplicates(KEY).persist()
+        first, last = new.agg(F.min("bin"), F.max("bin")).first()
+        rows = new
+        if first is not None and table_exists(batch.sparkSession, log):
+            logged = batch.sparkSession.read.parquet(log)
+            seen = logged.where((F.col("batch_id") < batch_id) & F.col("bin").between(first, last))
+            rows = new.join(seen.select(*KEY), KEY, "left_anti")
+        rows.write.mode("overwrite").parquet(f"{log}/batch_id={batch_id}")
+        new.unpersist()
+
+    return write
 
 
 def stream_throughput(spark: SparkSession, stream: DataFrame, sensors: DataFrame, window, out: str,
-                      checkpoint: str, lateness: str = "60 seconds", once: bool = True):
-    """Bytes and packets per 1 s window; every update is logged to ``out``."""
-    timed, quarantined = _timed_packets(stream, sensors, window, lateness)
-    agg = timed.groupBy(F.window("event_time", "1 second")).agg(
-        F.sum("record_len").alias("bytes"), F.count(F.lit(1)).alias("packets")
-    )
-    rows = agg.select(F.expr(f"unix_micros(window.start) div {NS_PER_SECOND // 1000}").alias("bin"), "bytes", "packets")
-    q = _run(rows.writeStream.outputMode("update").foreachBatch(_batch_sink(f"{out}/log")), f"{checkpoint}/agg", once)
-    _quarantine(quarantined, f"{out}/quarantine", f"{checkpoint}/quarantine", once)
+                      checkpoint: str, once: bool = True):
+    """Log arriving packets for :func:`throughput_result`."""
+    packets, rejected = _packets_and_rejects(stream, sensors, window)
+    rows = packets.select(*KEY, "bin", "record_len")
+    q = _run(rows.writeStream.foreachBatch(_new_packets_sink(f"{out}/log")), f"{checkpoint}/log", once)
+    _run(rejected.writeStream.foreachBatch(_batch_sink(f"{out}/quarantine")), f"{checkpoint}/quarantine", once)
     return q
 
 
 def stream_retransmission(spark: SparkSession, stream: DataFrame, sensors: DataFrame, window, out: str,
-                          checkpoint: str, lateness: str = "60 seconds", once: bool = True):
-    """Copies per TCP segment key per 1 s window; every update is logged."""
-    timed, _ = _timed_packets(stream, sensors, window, lateness)
-    tcp = timed.filter(F.col("protocol") == "TCP")
-    agg = tcp.groupBy(F.window("event_time", "1 second"), *SEGMENT_KEY).agg(F.count(F.lit(1)).alias("n"))
-    rows = agg.select(F.expr(f"unix_micros(window.start) div {NS_PER_SECOND // 1000}").alias("bin"), *SEGMENT_KEY, "n")
-    return _run(rows.writeStream.outputMode("update").foreachBatch(_batch_sink(f"{out}/log")), f"{checkpoint}/agg", once)
-
-
-def latest(log: DataFrame, key: list[str]) -> DataFrame:
-    """The last logged version of each key (highest ``batch_id``)."""
-    w = Window.partitionBy(*key).orderBy(F.col("batch_id").desc())
-    return log.withColumn("_rn", F.row_number().over(w)).filter("_rn = 1").drop("_rn", "batch_id")
+                          checkpoint: str, once: bool = True):
+    """Log arriving TCP packets for :func:`retransmission_result`."""
+    packets, _ = _packets_and_rejects(stream, sensors, window)
+    rows = packets.filter(F.col("protocol") == "TCP").select(*KEY, "bin", *SEGMENT_KEY)
+    return _run(rows.writeStream.foreachBatch(_new_packets_sink(f"{out}/log")), f"{checkpoint}/log", once)
 
 
 def throughput_result(spark: SparkSession, out: str) -> DataFrame:
-    return latest(spark.read.parquet(f"{out}/log"), ["bin"]).select("bin", "bytes", "packets")
+    """Bytes and packets per second of all packets logged so far."""
+    log = spark.read.parquet(f"{out}/log")
+    return log.groupBy("bin").agg(F.sum("record_len").alias("bytes"), F.count(F.lit(1)).alias("packets"))
 
 
 def retransmission_result(spark: SparkSession, out: str) -> DataFrame:
-    segs = latest(spark.read.parquet(f"{out}/log"), ["bin", *SEGMENT_KEY])
-    counts = retransmission_counts(segs)
+    """Retransmission rate per second of all TCP packets logged so far."""
+    segments = spark.read.parquet(f"{out}/log").groupBy("bin", *SEGMENT_KEY).agg(F.count(F.lit(1)).alias("n"))
+    counts = retransmission_counts(segments)
     return counts.withColumn("rate_pct", rate_pct(F.col("duplicate_packets"), F.col("tcp_packets")))
 
 
