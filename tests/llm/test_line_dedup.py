@@ -9,7 +9,7 @@ from wirelake.llm.line_dedup import without_repeated_lines
 SCHEMA = "doc_id long, text string, id int, hash string"
 
 
-def expected(rows: list[tuple], size: int) -> dict[int, str | None]:
+def expected(rows: list[tuple], size: int, least_chars: int = 20) -> dict[int, str | None]:
     seen, out = set(), {}
     for i, text, *_ in sorted(rows):
         if text is None:
@@ -23,6 +23,10 @@ def expected(rows: list[tuple], size: int) -> dict[int, str | None]:
             if window in seen:
                 gone.update(range(full[k][0], full[k + size - 1][0] + 1))
             seen.add(window)
+        for k, line in full:
+            if len(line) >= least_chars and line in seen:
+                gone.add(k)
+            seen.add(line)
         out[i] = "\n".join(x for k, x in enumerate(lines) if k not in gone)
     return out
 
@@ -44,6 +48,15 @@ def test_same_lines_as_every_window(spark):
         assert {r.doc_id: r.text for r in found.collect()} == expected(rows, size)
 
 
+def test_single_long_lines_go_too(spark):
+    rng = random.Random(4)
+    lines = ["}", "Read more", "All rights reserved.", "Exactly 19 letters.", "  All rights   reserved.", *(f"Shared line of boilerplate {k}" for k in range(8)), "", "a", "b"]
+    rows = [(i, "\n".join(rng.choice([*lines, f"own line number {i} {k}"]) for k in range(rng.randrange(1, 12))), 1, "x") for i in range(150)]
+    found = {r.doc_id: r.text for r in without_repeated_lines(spark.createDataFrame(rows, SCHEMA)).collect()}
+    assert found == expected(rows, 3)
+    assert sum("All rights" in t for t in found.values()) == 1
+
+
 def test_repeated_rows_and_null_ids(spark):
     text = "a\nb\nc\nd"
     rows = [(5, text, 1, "x"), (5, text, 2, "x"), (None, text + "\ne", 3, "x"), (None, None, 4, None)]
