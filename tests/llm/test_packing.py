@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import math
 import random
-import zlib
 from collections import defaultdict
 
 import numpy as np
@@ -39,8 +38,8 @@ def test_every_token_has_one_place(spark, prose):
     for i, text in enumerate(texts):
         ids = np.array([*library.encode(text or "", add_special_tokens=False).ids, 1], "<u4")
         parts = [ids[a : a + 4096] for a in range(0, len(ids), 4096)]
-        assert [(r.piece, r.start, r.length, r.ids_crc32) for r in by_document[i]] == [
-            (k, k * 4096, len(p), zlib.crc32(p.tobytes())) for k, p in enumerate(parts)
+        assert [(r.piece, r.start, r.length, bytes(r.ids)) for r in by_document[i]] == [
+            (k, k * 4096, len(p), p.tobytes()) for k, p in enumerate(parts)
         ]
     assert max(filled(found).values()) <= 4096
 

@@ -51,7 +51,7 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
 def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
     """The place of each document's tokens in sequences of 4096."""
     found = packing.packed_documents(table(spark, folder, "documents"))
-    return found.select("doc_id", "piece", "start", "length", "ids_crc32", "sequence_id", "offset")
+    return found.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"), "sequence_id", "offset")
 
 
 def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
@@ -80,7 +80,7 @@ def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def documents_without_repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """Each document's text without runs of lines that occurred before."""
+    """Each document's text without lines and runs of lines that occurred before."""
     found = line_dedup.without_repeated_lines(table(spark, folder, "documents"))
     return found.select("doc_id", "text")
 

@@ -4,7 +4,8 @@ Only the histogram of lengths reaches one machine.  Patterns of a few lengths
 that fill a sequence exactly are fitted to it by non-negative least squares;
 their repeat counts are rounded down, and what is left is packed best-fit,
 again as patterns with counts.  Each document then finds its place from its
-rank among the documents of its length.
+rank among the documents of its length.  Tasks count ranks as they write the
+documents, so that token ids are written once and need no sorting.
 """
 
 from __future__ import annotations
@@ -13,19 +14,23 @@ from collections.abc import Iterator
 from functools import lru_cache, partial
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from wirelake.llm import arrays
 from wirelake.llm.bpe import WordIds, encode_stretches, merges, tokenizer_text
 from wirelake.llm.scratch import stored
 from wirelake.llm.token_count import surviving_symbols
-from wirelake.session import ship_package
+from wirelake.session import bounded_broadcast, ship_package
 
 CAPACITY = 4096
-#: Ranks within one length are counted in so many independent parts.
-RANK_PARTS = 64
+#: At most so many counts of a task's lengths are broadcast; beyond, the join shuffles.
+BROADCAST_COUNTS = 500_000
+PIECE = StructType().add("id", "long").add("piece", "integer").add("start", "long").add("length", "long").add("ids", "binary")
 
 
 def candidate_patterns(histogram: np.ndarray, capacity: int, per_size: int = 6000) -> np.ndarray:
@@ -123,36 +128,61 @@ def places(packed: list[tuple[list[int], int]]) -> dict[str, np.ndarray]:
     return {"length": table[:, 0], "rank": table[:, 1], "sequence": table[:, 2], "offset": table[:, 3]}
 
 
+def _ranked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Put each row in a struct, with its length, the number of the task and
+    the row's rank among the task's rows of that length."""
+    part = TaskContext.get().partitionId()
+    seen = np.zeros(0, np.int64)
+    for batch in batches:
+        if not batch.num_rows:
+            continue
+        length = batch.column("length").to_numpy().astype(np.int64)
+        counts = np.bincount(length, minlength=len(seen))
+        seen = np.pad(seen, (0, len(counts) - len(seen)))
+        order = np.argsort(length, kind="stable")
+        rank = np.empty(len(length), np.int64)
+        rank[order] = np.arange(len(length)) - (np.cumsum(counts) - counts)[length[order]]
+        rank += seen[length]
+        seen += counts
+        row = pa.StructArray.from_arrays(batch.columns, fields=list(batch.schema))
+        yield pa.record_batch([row, pa.array(length), pa.array(np.full(len(length), part, np.int32)), pa.array(rank)], ["row", "length", "part", "rank"])
+
+
+def _ranked_schema(row: StructType) -> StructType:
+    return StructType().add("row", row).add("length", "long").add("part", "integer").add("rank", "long")
+
+
 def pack(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
     """Give every row of ``pieces`` a ``sequence_id`` and an ``offset``.
 
     Needs the column ``length``, from 1 to ``capacity``.  Sequences have no
-    gaps from offset 0 on.  All rows and other columns stay.  ``pieces`` must
-    be a stored table: it is read more than once.
+    gaps from offset 0 on.  All rows and other columns stay.
     """
-    spark = pieces.sparkSession
+    ship_package(pieces.sparkSession)
+    return _placed(stored(pieces.mapInArrow(_ranked, _ranked_schema(pieces.schema)), "ranks"), capacity)
+
+
+def _placed(rows: DataFrame, capacity: int) -> DataFrame:
+    """The rows of a stored table of :func:`_ranked`, each with its place."""
+    counts = stored(rows.groupBy("length", "part").count(), "counts")
     histogram = np.zeros(capacity + 1, np.int64)
-    for row in pieces.groupBy("length").count().collect():  # at most ``capacity`` rows
+    for row in counts.groupBy("length").agg(F.sum("count").alias("count")).collect():  # at most ``capacity`` rows
         histogram[row["length"]] = row["count"]
     slots = places(plan(histogram, capacity))
 
-    rows = pieces.select(F.struct("*").alias("row"), F.col("length").cast("long").alias("length"), F.pmod(F.xxhash64(*pieces.columns), F.lit(RANK_PARTS)).alias("part"))
-    rows = stored(rows.withColumn("rank", F.row_number().over(Window.partitionBy("length", "part").orderBy(F.lit(0))) - 1), "ranks")
     before = Window.partitionBy("length").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
-    counts = rows.groupBy("length", "part").count().withColumn("before", F.coalesce(F.sum("count").over(before), F.lit(0)))
-    ranked = rows.join(counts.drop("count"), ["length", "part"]).select("row", "length", (F.col("rank") + F.col("before")).alias("rank"))
+    counts = counts.select("length", "part", F.coalesce(F.sum("count").over(before), F.lit(0)).alias("before"))
+    ranked = rows.join(bounded_broadcast(counts, BROADCAST_COUNTS), ["length", "part"]).select("row", "length", (F.col("rank") + F.col("before")).alias("rank"))
+
+    key = slots["length"] << 44 | slots["rank"]
 
-    def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        key = slots["length"] << 44 | slots["rank"]
-        for batch in batches:
-            length, rank = batch.column("length").to_numpy(), batch.column("rank").to_numpy()
-            k = np.searchsorted(key, length << 44 | rank, side="right") - 1
-            sequence = slots["sequence"][k] + rank - slots["rank"][k]
-            yield pa.record_batch([batch.column("row"), pa.array(sequence), pa.array(slots["offset"][k])], ["row", "sequence_id", "offset"])
+    @F.pandas_udf("sequence_id long, offset long")
+    def place(length: pd.Series, rank: pd.Series) -> pd.DataFrame:
+        lengths, ranks = length.to_numpy(), rank.to_numpy()
+        k = np.searchsorted(key, lengths << 44 | ranks, side="right") - 1
+        return pd.DataFrame({"sequence_id": slots["sequence"][k] + ranks - slots["rank"][k], "offset": slots["offset"][k]})
 
-    schema = ranked.select("row", F.col("rank").alias("sequence_id"), F.col("rank").alias("offset")).schema
-    ship_package(spark)
-    return ranked.mapInArrow(place, schema).select("row.*", "sequence_id", "offset")
+    return ranked.select("row", place("length", "rank").alias("place")).select("row.*", "place.*")
 
 
 @lru_cache(maxsize=1)
@@ -162,25 +192,7 @@ def _encoder(file: str) -> WordIds:
     return WordIds(lambda stretches: encode_stretches(stretches, partial(surviving_symbols, table)), table.specials)
 
 
-def token_pieces(
-    documents: DataFrame,
-    id_column: str = "doc_id",
-    text_column: str = "text",
-    capacity: int = CAPACITY,
-    end_token: int = 1,
-    tokenizer: str = "word_bpe_49k.json",
-    folder: str | None = None,
-) -> DataFrame:
-    """Tokenize documents, end each with ``end_token`` and cut the longer ones.
-
-    Returns per piece the document's id, ``piece`` from 0, ``start`` (ids of
-    the document before it), ``length`` and ``ids`` (little-endian unsigned
-    32-bit integers).  Only documents of more than ``capacity`` ids are cut.
-    A null text counts as empty: its one piece holds the end token.
-    """
-    ship_package(documents.sparkSession)
-    file = tokenizer_text(tokenizer, folder)
-
+def _cut(file: str, capacity: int, end_token: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode = _encoder(file)
         for whole in batches:
@@ -203,12 +215,30 @@ def token_pieces(
                     ["id", "piece", "start", "length", "ids"],
                 )
 
-    rows = documents.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).alias("text"))
-    return rows.mapInArrow(run, "id long, piece int, start long, length long, ids binary").withColumnRenamed("id", id_column)
+    return run
 
 
-def packed_documents(documents: DataFrame, id_column: str = "doc_id", text_column: str = "text", **options: object) -> DataFrame:
-    """Pack tokenized documents: per piece the columns of :func:`token_pieces`
-    with ``ids_crc32`` for ``ids``, and its ``sequence_id`` and ``offset``."""
-    pieces = token_pieces(documents, id_column, text_column, **options)
-    return pack(stored(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), "pieces"), int(options.get("capacity", CAPACITY)))
+def packed_documents(
+    documents: DataFrame,
+    id_column: str = "doc_id",
+    text_column: str = "text",
+    capacity: int = CAPACITY,
+    end_token: int = 1,
+    tokenizer: str = "word_bpe_49k.json",
+    folder: str | None = None,
+) -> DataFrame:
+    """Tokenize documents, end each with ``end_token``, cut the longer ones and
+    pack all pieces into sequences.
+
+    Returns per piece the document's id, ``piece`` from 0, ``start`` (ids of
+    the document before it), ``length``, ``ids`` (little-endian unsigned
+    32-bit integers), ``sequence_id`` and ``offset``.  A sequence is the
+    ``ids`` of its pieces in order of ``offset``.  Only documents of more than
+    ``capacity`` ids are cut.  A null text counts as empty: its one piece
+    holds the end token.
+    """
+    ship_package(documents.sparkSession)
+    cut = _cut(tokenizer_text(tokenizer, folder), capacity, end_token)
+    rows = documents.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).alias("text"))
+    ranked = rows.mapInArrow(lambda batches: _ranked(cut(batches)), _ranked_schema(PIECE))
+    return _placed(stored(ranked, "pieces"), capacity).withColumnRenamed("id", id_column)
