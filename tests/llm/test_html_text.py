@@ -43,5 +43,14 @@ def test_whole_page(spark, model):
     assert texts[4] == "\n".join(["Long part."] * 20000)
 
 
+@pytest.mark.parametrize("element", ["<svg-icon name='x'></svg-icon>", "<button-group>", "<object-view/>", "<svg/>", '<svg class="i" />', "<svg>drawn</svg>", "<SVG\n>drawn</SVG>"])
+def test_text_after_elements_without_text(element):
+    assert [b.text for b in blocks(f"<p>Before.</p>{element}<p>After.</p><p>Last.</p>")] == ["Before.", "After.", "Last."]
+
+
+def test_custom_elements_are_not_links():
+    assert [(b.text, b.linked) for b in blocks("<a-card>Text.</a-card><p>More.</p>")] == [("Text.", 0), ("More.", 0)]
+
+
 def test_no_rows(spark, model):
     assert extract_text(spark.createDataFrame([], "html string, x int"), model).count() == 0

@@ -16,7 +16,7 @@ VOID = frozenset("area base br col embed hr img input link meta param source tra
 #: Elements that an element of the same group ends when its end tag is missing.
 SIBLINGS = {"p": "p", "li": "li", "dt": "dd", "dd": "dd", "tr": "tr", "td": "td", "th": "td", "option": "option"}
 TAG = re.compile(
-    rf"<!--.*?(?:-->|\Z)|<({SILENT})\b[^>]*>.*?(?:</\1\s*>|(?=<body\b)|\Z)|<(/?)([a-zA-Z][a-zA-Z0-9]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>|<[!?][^>]*>",
+    rf"<!--.*?(?:-->|\Z)|<svg(?=[\s/])[^>]*/>|<({SILENT})(?=[\s/>])[^>]*>.*?(?:</\1\s*>|(?=<body[\s/>])|\Z)|<(/?)([a-zA-Z][^\s/>\"']*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>|<[!?][^>]*>",
     re.S | re.I,
 )
 NAMES = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
@@ -45,6 +45,7 @@ def blocks(html: str) -> list[Block]:
 
     Character references are decoded, white space becomes single blanks.
     Comments, scripts and the like are left out; missing end tags are borne.
+    Custom elements such as ``<svg-icon>`` are blocks of their own.
     """
     found: list[Block] = []
     path: list[tuple[str, ...]] = []
