@@ -26,7 +26,7 @@ def made_rows(size: int = 64) -> list[tuple]:
 @pytest.mark.parametrize("tile", [1500, 60])
 def test_same_links_as_all_pairs(spark, monkeypatch, tile):
     monkeypatch.setattr(vector_dedup, "TILE", tile)
-    monkeypatch.setattr(vector_dedup.Caps, "for_table", classmethod(lambda cls, size, rows: cls(size, 24, 8, 2.7)))
+    monkeypatch.setattr(vector_dedup.Caps, "for_table", classmethod(lambda cls, size, rows, least_cosine: cls(size, 24, 8, 2.7)))
     rows = made_rows()
     x = np.array([v for _, v, *_ in rows[: -len(ODD)]], np.float64)
     x /= np.linalg.norm(x, axis=1, keepdims=True)
@@ -46,6 +46,22 @@ def test_same_links_as_all_pairs(spark, monkeypatch, tile):
     assert same.mean() >= 0.99
 
 
+@pytest.mark.parametrize("size, rows", [(64, 1000), (64, 20_000_000), (64, 100_000_000), (3, 1000)])
+def test_pairs_meet_in_tables_of_any_size(size, rows):
+    caps = vector_dedup.Caps.for_table(size, rows, 0.9)
+    rng = np.random.default_rng(5)
+    x, y = rng.normal(size=(2, 1000, size))
+    x /= np.linalg.norm(x, axis=1, keepdims=True)
+    y -= (x * y).sum(1, keepdims=True) * x
+    y = 0.9 * x + 0.19**0.5 * y / np.linalg.norm(y, axis=1, keepdims=True)
+    codes = caps.codes()
+    met = 0
+    for k in range(0, 1000, 100):
+        (a, f), (b, g) = (vector_dedup.decode_filters(v[k : k + 100], caps, codes) for v in (x, y))
+        met += len({i for i, _ in set(zip(a.tolist(), f.tolist())) & set(zip(b.tolist(), g.tolist()))})
+    assert met >= 995
+
+
 def test_same_best_as_all_pairs(spark, monkeypatch):
     monkeypatch.setattr(top_k, "BLOCK_VECTORS", 150)
     monkeypatch.setattr(top_k, "BLOCK_QUERIES", 20)

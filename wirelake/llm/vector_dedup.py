@@ -11,8 +11,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator
-from dataclasses import dataclass
-from statistics import NormalDist
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -27,6 +26,10 @@ from wirelake.session import ship_package
 PARTS = 3
 #: Vectors compared at once; fuller filters are compared tile by tile.
 TILE = 1500
+#: Share of the pairs at the least cosine that may go unseen.
+MISSED = 0.001
+#: Caps that would need more rotations than this are widened instead.
+MOST_ROTATIONS = 400
 
 
 @dataclass(frozen=True)
@@ -39,11 +42,35 @@ class Caps:
     threshold: float
 
     @classmethod
-    def for_table(cls, size: int, rows: int) -> Caps:
+    def for_table(cls, size: int, rows: int, least_cosine: float) -> Caps:
         """Caps so narrow that a filter takes in about ``TILE`` vectors at
-        most, and so many that a vector passes over 30 filters."""
+        most, in as many rotations as it takes to find all but ``MISSED`` of
+        the pairs at the least cosine.
+
+        The narrower the caps, the more rotations.  In few dimensions narrow
+        caps can't hold both ends of a pair and get wider, hence fuller."""
         share = min(0.0035, TILE / max(rows, 1))
-        return cls(size, 24 if share > 0.001 else 40, math.ceil((1.6 / share) ** (1 / PARTS)), NormalDist().inv_cdf(1 - share))
+        while True:
+            caps = cls(size, 20, math.ceil((1.6 / share) ** (1 / PARTS)), _cap_threshold(size, share))
+            met = caps.meeting_share(least_cosine)
+            if met > 0 and (rotations := math.ceil(math.log(MISSED) / math.log1p(-min(met, 0.99)))) <= MOST_ROTATIONS:
+                return replace(caps, rotations=rotations)
+            share = min(0.5, share * 1.5)
+
+    def meeting_share(self, cosine: float, pairs: int = 500) -> float:
+        """The share of random pairs at ``cosine`` that pass a common filter of
+        one rotation, less two standard errors of the trial."""
+        rng = np.random.default_rng(11)
+        x, y = rng.normal(size=(2, pairs, self.size))
+        x /= np.linalg.norm(x, axis=1, keepdims=True)
+        y -= (x * y).sum(1, keepdims=True) * x
+        y *= math.sqrt(max(0.0, 1 - cosine**2)) / np.maximum(np.linalg.norm(y, axis=1, keepdims=True), 1e-12)
+        row, found = decode_filters(_unit(np.concatenate((x, cosine * x + y))), self, self.codes())
+        one = self.words**PARTS
+        both, times = np.unique(row % pairs * (self.rotations * one) + found, return_counts=True)
+        trials = pairs * self.rotations
+        met = len(np.unique(both[times == 2] // one)) / trials
+        return met - 2 * math.sqrt(met * (1 - met) / trials)
 
     def codes(self) -> list[tuple[np.ndarray, list[np.ndarray]]]:
         rng = np.random.default_rng(7)
@@ -56,6 +83,14 @@ class Caps:
         return out
 
 
+def _cap_threshold(size: int, share: float) -> float:
+    """The agreement with a direction of length sqrt(size) that ``share`` of
+    all unit vectors exceed."""
+    angle = (np.arange(200_000) + 0.5) * (math.pi / 200_000)
+    within = np.cumsum(np.sin(angle) ** max(size - 2, 0))
+    return math.sqrt(size) * math.cos(angle[np.searchsorted(within, share * within[-1])])
+
+
 def decode_filters(vectors: np.ndarray, caps: Caps, codes: list[tuple[np.ndarray, list[np.ndarray]]]) -> tuple[np.ndarray, np.ndarray]:
     """All filters each unit vector passes: vector numbers and filters."""
     rows, filters = [], []
@@ -155,7 +190,7 @@ def near_duplicate_vectors(vectors: DataFrame, id_column: str = "vec_id", vector
     empty, zero or holds a null, NaN or infinite component links with nothing,
     and so does one whose size differs from the table's largest.  A null id
     never names a component.  About 1 link in 1000 at the least cosine is
-    missed; closer pairs are missed less.  Other columns are not read.
+    missed, in tables of any size; closer pairs are missed less.  Other columns are not read.
     """
     spark = vectors.sparkSession
     ship_package(spark)
@@ -168,7 +203,7 @@ def near_duplicate_vectors(vectors: DataFrame, id_column: str = "vec_id", vector
     size, count = rows.agg(F.max(F.size("vector")), F.count("vector")).first()
     if not count:
         return rows.select(F.col("id").alias(id_column), F.lit(0).cast("long").alias("n_links"), F.col("id").alias("component_id"), F.lit(True).alias("kept"))
-    caps = Caps.for_table(size, count)
+    caps = Caps.for_table(size, count, least_cosine)
     distinct = stored(
         rows.where(F.size("vector") == size).groupBy("node").agg(F.first("vector").alias("vector"), F.count("*").alias("copies"), F.min("id").alias("least_id")), "vectors"
     )
