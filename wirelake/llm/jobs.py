@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from wirelake.llm import (
     bpe_automaton,
+    byte_bpe,
     html_text,
     line_dedup,
     near_dup,
@@ -74,6 +75,17 @@ def encoded_documents(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def byte_encoded_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Byte-level token ids of each document and the bytes they decode to, as hashes."""
+    found = byte_bpe.decode(byte_bpe.encode(table(spark, folder, "documents")))
+    return found.select(
+        "doc_id",
+        (F.length("ids") / 4).cast("long").alias("n_tokens"),
+        F.sha2("ids", 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )
+
+
 def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """The five nearest vectors of every fiftieth one."""
     return top_k.top_inner_products(table(spark, folder, "embeddings"), "vec_id % 50 = 0")
