@@ -17,7 +17,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wirelake.operators import archive, checksum, filters, http, quality, reassembly, sketches, traffic
+from wirelake.operators import access_log, archive, checksum, connections, filters, http, quality, reassembly, sketches, traffic
 from wirelake.operators.decode import tcp_flag, tcp_header_complete
 from wirelake.operators.views import hex_dump as render_hex
 from wirelake.operators.views import src_view as build_src_view
@@ -28,7 +28,7 @@ from wirelake.plans.reports import (
 from wirelake.plans.reports import (
     throughput_report as build_throughput_report,
 )
-from wirelake.plans.reports import write_matrix_csv, write_series_csv
+from wirelake.plans.reports import window_predicate, write_matrix_csv, write_series_csv
 from wirelake.session import job_dir, ship_package
 from wirelake.sources import captures, requests
 from wirelake.streaming import pipelines
@@ -517,6 +517,19 @@ def http_from_capture_files(spark: SparkSession, folder: str) -> DataFrame:
     return http.http_headers(reassembly.reassemble_tcp(dataset.capture_packets(spark, folder)))
 
 
+# --- TCP connections -----------------------------------------------------------
+
+
+def tcp_connections(spark: SparkSession, folder: str) -> DataFrame:
+    """Connection log of the report day."""
+    return connections.tcp_connections(_packets(spark, folder).where(window_predicate(REPORT_WINDOW)))
+
+
+def http_access_log(spark: SparkSession, folder: str) -> DataFrame:
+    """Access log of the report day's web servers."""
+    return access_log.http_access_log(_packets(spark, folder).where(window_predicate(REPORT_WINDOW)))
+
+
 # --- approximate aggregates ----------------------------------------------------
 
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import hashlib
 import os
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -63,6 +64,17 @@ def job_dir(spark: SparkSession, job: str, *inputs: str) -> str:
     return f"{shared_dir(spark)}/wirelake/{job}/{digest}"
 
 
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` to a new table in the shared folder and read it back.
+
+    Steps that use it several times then work it out once, and a lost executor
+    costs no more than reading it again.
+    """
+    path = f"{shared_dir(df.sparkSession)}/wirelake/{name}/{uuid.uuid4().hex[:12]}"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def bounded_broadcast(df: DataFrame, max_rows: int) -> DataFrame:
     """Broadcast ``df`` only when it provably holds at most ``max_rows`` rows.
 
