@@ -12,8 +12,8 @@ from tests.frames import ACK, ethernet, ipv4_header, record, tcp_frame
 from wirelake.operators.decode import decode_packets
 from wirelake.operators.http import http_headers
 from wirelake.operators.traffic import rate_pct, top_server_ports
-from wirelake.plans.ingest import ingest_packets
-from wirelake.plans.upsert import upsert_packets
+from wirelake.plans import versions
+from wirelake.plans.ingest import ingest_packets, path_fingerprint
 from wirelake.sources.captures import write_captures
 from wirelake.sources.sequence import read_sequence_records
 
@@ -49,11 +49,49 @@ def times(table) -> dict[int, int]:
 
 def test_merges_keep_other_rows(spark, scratch, success_marks):
     first = {k: T0 + k * 1000 for k in range(20)} | {50: T0 + DAY}
-    upsert_packets(spark, frames(spark, first), f"{scratch}/t", f"{scratch}/s0")
+    versions.merge_packets(spark, frames(spark, first), f"{scratch}/t")
     new = {3: T0 + 7, 30: T0 + 8}
-    assert times(upsert_packets(spark, frames(spark, new), f"{scratch}/t", f"{scratch}/s1")) == first | new
+    assert times(versions.merge_packets(spark, frames(spark, new), f"{scratch}/t")) == first | new
     moved = {50: T0 + 2 * DAY, 4: T0 + DAY * 3}  # the only row of its date, and one of many
-    assert times(upsert_packets(spark, frames(spark, moved), f"{scratch}/t", f"{scratch}/s2")) == first | new | moved
+    assert times(versions.merge_packets(spark, frames(spark, moved), f"{scratch}/t")) == first | new | moved
+    assert times(versions.read_table(spark, f"{scratch}/t", 1)) == first
+
+
+def test_a_stopped_merge_changes_nothing(spark, scratch, monkeypatch):
+    first, table = {k: T0 + k for k in range(5)} | {9: T0 + DAY}, f"{scratch}/t"
+    versions.merge_packets(spark, frames(spark, first), table)
+    files = set(versions.read_table(spark, table).inputFiles())
+
+    def stop(*_):
+        raise KeyboardInterrupt
+
+    for step in ("_write", "_publish"):
+        with monkeypatch.context() as broken, pytest.raises(KeyboardInterrupt):
+            broken.setattr(versions, step, stop)
+            versions.merge_packets(spark, frames(spark, {2: T0 + 99}), table)
+        assert times(versions.read_table(spark, table)) == first
+    merged = versions.merge_packets(spark, frames(spark, {2: T0 + 99}), table)
+    assert times(merged) == first | {2: T0 + 99}
+    assert len(files & set(merged.inputFiles())) == 1  # the other date keeps its file
+    assert times(versions.merge_packets(spark, frames(spark, {2: T0, 7: T0 + 3}), table, replace=False)) == first | {2: T0 + 99, 7: T0 + 3}
+
+
+def test_of_two_writers_one_fails(spark, scratch, monkeypatch):
+    table = f"{scratch}/t"
+    versions.merge_packets(spark, frames(spark, {1: T0}), table)
+    with monkeypatch.context() as late:
+        late.setattr(versions, "newest_version", lambda *_: 0)
+        with pytest.raises(Exception, match="exist"):
+            versions.merge_packets(spark, frames(spark, {2: T0}), table)
+    assert times(versions.read_table(spark, table)) == {1: T0}
+
+
+def test_new_files_change_an_inputs_fingerprint(spark, scratch):
+    spark.range(3).write.parquet(f"{scratch}/in")
+    before = path_fingerprint(spark, f"file://{scratch}/in")
+    assert before == path_fingerprint(spark, f"file://{scratch}/in")
+    spark.range(3).write.mode("append").parquet(f"{scratch}/in")
+    assert before != path_fingerprint(spark, f"file://{scratch}/in")
 
 
 def test_repeated_ingest_adds_only_new_records(spark, scratch, success_marks):

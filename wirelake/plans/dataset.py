@@ -40,7 +40,7 @@ def records(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def packet_table_path(spark: SparkSession, folder: str) -> str:
-    inputs = [path_fingerprint(table_path(folder, n)) for n in ("capture_records", "sensors")]
+    inputs = [path_fingerprint(spark, table_path(folder, n)) for n in ("capture_records", "sensors")]
     return job_dir(spark, "packets", *inputs)
 
 
@@ -61,7 +61,7 @@ def quarantine(spark: SparkSession, folder: str, window: tuple[str, str]) -> Dat
     from wirelake.plans.quarantine import set_aside
 
     apply_job_conf(spark)
-    inputs = [path_fingerprint(table_path(folder, n)) for n in ("capture_records", "sensors", "capture_files")]
+    inputs = [path_fingerprint(spark, table_path(folder, n)) for n in ("capture_records", "sensors", "capture_files")]
 
     def build(staging: str) -> None:
         rows = set_aside(raw_records(spark, folder), sensors(spark, folder), capture_files(spark, folder), window)
@@ -76,7 +76,7 @@ def capture_files(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def capture_packet_table_path(spark: SparkSession, folder: str) -> str:
-    return job_dir(spark, "capture_packets", path_fingerprint(table_path(folder, "capture_files")))
+    return job_dir(spark, "capture_packets", path_fingerprint(spark, table_path(folder, "capture_files")))
 
 
 def capture_packets(spark: SparkSession, folder: str) -> DataFrame:

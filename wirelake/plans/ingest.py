@@ -14,7 +14,6 @@ a rerun finishes the work.  Inputs are only read, never moved or changed.
 
 from __future__ import annotations
 
-import os
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -53,15 +52,13 @@ def table_exists(spark: SparkSession, path: str) -> bool:
     return any(s.getPath().getName()[0] not in "_." for s in fs.listStatus(hadoop_path))
 
 
-def new_rows(spark: SparkSession, rows: DataFrame, table_path: str) -> DataFrame:
-    """The rows of ``rows`` whose key is not yet in the table at ``table_path``.
+def new_rows(rows: DataFrame, table: DataFrame) -> DataFrame:
+    """The rows of ``rows`` whose key is not yet in ``table``.
 
     Only the key columns of the table are read, and only from the date
     partitions the new rows fall in.
     """
-    if not table_exists(spark, table_path):
-        return rows
-    existing = spark.read.parquet(table_path).select(DATE_COLUMN, *KEY)
+    existing = table.select(DATE_COLUMN, *KEY)
     dates = rows.select(DATE_COLUMN).distinct().limit(MAX_PRUNED_DATES + 1).collect()
     if len(dates) <= MAX_PRUNED_DATES:
         values = [r[0] for r in dates if r[0] is not None]
@@ -92,7 +89,9 @@ def ingest_packets(spark: SparkSession, packets: DataFrame, table_path: str) ->
     """Append decoded packets to the packet table, skipping records already
     there, and return the table."""
     rows = with_capture_date(packets)
-    append_table(spark, new_rows(spark, rows, table_path), table_path)
+    if table_exists(spark, table_path):
+        rows = new_rows(rows, spark.read.parquet(table_path))
+    append_table(spark, rows, table_path)
     return spark.read.parquet(table_path)
 
 
@@ -142,19 +141,19 @@ def publish_table(spark: SparkSession, build, table_path: str) -> DataFrame:
     return spark.read.parquet(table_path)
 
 
-def local_path(path: str) -> str:
-    """Strip a ``file:`` scheme for Python file access."""
-    return path.removeprefix("file://") if path.startswith("file://") else path
-
-
-def path_fingerprint(path: str) -> str:
-    """Path plus size and time of a local input, so a changed input gets a
-    new derived table (remote paths use the path alone)."""
-    p = local_path(path)
-    if os.path.exists(p):
-        st = os.stat(p)
-        return f"{p}:{st.st_size}:{int(st.st_mtime)}"
-    return path
+def path_fingerprint(spark: SparkSession, path: str) -> str:
+    """Path, size and newest time of an input's files, on any file system, so
+    that a changed input gets a new derived table."""
+    jvm = spark.sparkContext._jvm
+    root = jvm.org.apache.hadoop.fs.Path(path)
+    fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(root):
+        return path
+    files, newest, size, count = fs.listFiles(root, True), 0, 0, 0
+    while files.hasNext():
+        status = files.next()
+        newest, size, count = max(newest, status.getModificationTime()), size + status.getLen(), count + 1
+    return f"{path}:{count}:{size}:{newest}"
 
 
 def decode_capture_records(records: DataFrame) -> DataFrame:

@@ -21,7 +21,7 @@ from wirelake.operators import access_log, archive, checksum, connections, filte
 from wirelake.operators.decode import tcp_flag, tcp_header_complete
 from wirelake.operators.views import hex_dump as render_hex
 from wirelake.operators.views import src_view as build_src_view
-from wirelake.plans import dataset, quarantine, search, upsert
+from wirelake.plans import dataset, quarantine, search, versions
 from wirelake.plans.reports import (
     retransmission_report as build_retransmission_report,
 )
@@ -564,10 +564,9 @@ def upsert_packet_table(spark: SparkSession, folder: str) -> DataFrame:
     the merged table must equal the full packet table."""
     packets = _packets(spark, folder).drop("capture_date")
     first = dataset.raw_records(spark, folder).agg(F.min("file_path")).collect()[0][0]
-    run = f"{job_dir(spark, 'upsert_packet_table', folder)}/{uuid.uuid4().hex[:12]}"
-    existing = packets.filter(F.col("capture_id") != F.lit(first))
-    upsert.upsert_packets(spark, existing, f"{run}/table", f"{run}/staging-0")
-    merged = upsert.upsert_packets(spark, packets, f"{run}/table", f"{run}/staging-1")
+    table = _new_run(spark, "upsert_packet_table", folder)
+    versions.merge_packets(spark, packets.filter(F.col("capture_id") != F.lit(first)), table)
+    merged = versions.merge_packets(spark, packets, table)
     return merged.select("capture_id", "record_pos", "ts_ns", "record_len", "protocol", "decode_status")
 
 
