@@ -81,10 +81,13 @@ def ipv4_text(hex_text: Column, offset: ColumnOrInt) -> Column:
 def ipv6_text(hex_text: Column, offset: ColumnOrInt) -> Column:
     """IPv6 text of the 16 bytes at ``offset``: eight lower-case hex groups
     without leading zeros and without ``::`` compression, e.g.
-    ``2001:db8:0:0:0:0:0:1``; NULL when cut short."""
+    ``2001:db8:0:0:0:0:0:1``, or dotted if it stands for an IPv4 address;
+    NULL when cut short."""
     off = _lit(offset)
     groups = [F.conv(F.substring(hex_text, (off + 2 * i) * 2 + 1, F.lit(4)), 16, 16) for i in range(8)]
-    return F.when(F.length(hex_text) >= (off + 16) * 2, F.lower(F.concat_ws(":", *groups)))
+    mapped = F.substring(hex_text, off * 2 + 1, F.lit(24)) == "0" * 20 + "FFFF"
+    text = F.when(mapped, ipv4_text(hex_text, off + 12)).otherwise(F.lower(F.concat_ws(":", *groups)))
+    return F.when(F.length(hex_text) >= (off + 16) * 2, text)
 
 
 def to_hex_lower(data: Column) -> Column:

@@ -30,7 +30,8 @@ def _v4(h: str, off: str) -> str:
 
 def _v6(h: str, off: str) -> str:
     groups = " || ':' || ".join(f"lower(printf('%x', {_be(h, f'({off})+{2 * i}', 2)}))" for i in range(8))
-    return f"(CASE WHEN length({h}) >= 2*(({off})+16) THEN {groups} END)"
+    mapped = f"substr({h}, 2*({off})+1, 24) = '{'0' * 20}FFFF'"
+    return f"(CASE WHEN length({h}) >= 2*(({off})+16) THEN CASE WHEN {mapped} THEN {_v4(h, f'{off} + 12')} ELSE {groups} END END)"
 
 
 DECODED_PACKETS_SQL = f"""

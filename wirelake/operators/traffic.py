@@ -273,3 +273,28 @@ def decode_status_summary(packets: DataFrame) -> DataFrame:
 def per_second(packets: DataFrame) -> DataFrame:
     """Packets with whole seconds in ``sec``."""
     return packets.withColumn("sec", seconds_of())
+
+
+def conversation_measures(packets: DataFrame, width: str | int = "1s") -> DataFrame:
+    """Bytes, packets and retransmission rate of every conversation in each bin.
+
+    A conversation is an unordered pair of endpoints (address, port), whatever
+    the protocol; ``a`` is the one that sorts first.  Copies of a TCP segment
+    are counted first, so a busy conversation sends partial counts only.
+    """
+    sender, receiver = (F.struct(F.col(x).alias("host"), F.col(f"{x}_port").alias("port")) for x in ("src", "dst"))
+    tcp = F.col("protocol") == "TCP"
+    ported = with_bin(packets, width).where("src is not null and dst is not null and src_port is not null and dst_port is not null")
+    segments = ported.groupBy(
+        "bin", F.least(sender, receiver).alias("a"), F.greatest(sender, receiver).alias("b"), F.coalesce(tcp, F.lit(False)).alias("tcp"),
+        F.when(tcp, sender).alias("sender"), F.when(tcp, F.col("tcp_seq")).alias("seq"), F.when(tcp, F.col("len")).alias("size"),
+    ).agg(F.count(F.lit(1)).alias("n"), F.sum("record_len").alias("bytes"))
+    found = segments.groupBy("a", "b", "bin").agg(
+        F.sum("bytes").alias("bytes"), F.sum("n").alias("packets"),
+        F.sum(F.when(F.col("tcp"), F.col("n")).otherwise(0)).alias("tcp_packets"),
+        F.sum(F.when(F.col("tcp") & (F.col("n") > 1), F.col("n")).otherwise(0)).alias("duplicate_packets"),
+    )
+    return found.select(
+        F.col("a.host").alias("a"), F.col("a.port").alias("a_port"), F.col("b.host").alias("b"), F.col("b.port").alias("b_port"), "bin",
+        "bytes", "packets", "tcp_packets", "duplicate_packets", rate_pct(F.col("duplicate_packets"), F.col("tcp_packets")).alias("rate_pct"),
+    )

@@ -107,14 +107,17 @@ def ingest_sequence_records(
     packets = decode_packets(read_sequence_records(raw, sensors))
     table = ingest_packets(spark, packets, table_path)
     if quarantine_path:
-        rejected = quarantined_records(raw, sensors)
-        if table_exists(spark, quarantine_path):
-            old = spark.read.parquet(quarantine_path).select(*KEY)
-            rejected = rejected.join(old, KEY, "left_anti")
-        rejected.write.mode("append").parquet(quarantine_path)
+        add_to_quarantine(spark, quarantined_records(raw, sensors), quarantine_path)
     return table
 
 
+def add_to_quarantine(spark: SparkSession, rejected: DataFrame, path: str) -> None:
+    """Append records set aside, with their reason, that ``path`` lacks."""
+    if table_exists(spark, path):
+        rejected = rejected.join(spark.read.parquet(path).select(*KEY), KEY, "left_anti")
+    rejected.write.mode("append").parquet(path)
+
+
 def publish_table(spark: SparkSession, build, table_path: str) -> DataFrame:
     """Build a table once and publish it atomically at ``table_path``.
 

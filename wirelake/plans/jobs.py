@@ -13,22 +13,23 @@ other values.
 from __future__ import annotations
 
 import uuid
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wirelake.operators import access_log, archive, checksum, connections, filters, http, quality, reassembly, sketches, traffic
+from wirelake.operators import access_log, archive, checksum, connections, filters, http, quality, reassembly, retransmissions, sketches, traffic
 from wirelake.operators.decode import tcp_flag, tcp_header_complete
 from wirelake.operators.views import hex_dump as render_hex
 from wirelake.operators.views import src_view as build_src_view
-from wirelake.plans import dataset, quarantine, search, versions
+from wirelake.plans import dataset, quarantine, round_trip, search, src_table, versions
 from wirelake.plans.reports import (
     retransmission_report as build_retransmission_report,
 )
 from wirelake.plans.reports import (
     throughput_report as build_throughput_report,
 )
-from wirelake.plans.reports import window_predicate, write_matrix_csv, write_series_csv
+from wirelake.plans.reports import read_report_lines, window_predicate, write_matrix_csv, write_series_csv
 from wirelake.session import job_dir, ship_package
 from wirelake.sources import captures, requests
 from wirelake.streaming import pipelines
@@ -320,6 +321,28 @@ def _retransmission_report(spark: SparkSession, folder: str, width: str) -> Data
     return report
 
 
+def packet_count_reports(spark: SparkSession, folder: str) -> DataFrame:
+    """Write packets per bin as a series and a matrix file for each bin width,
+    and return the lines of all four files."""
+    run, lines = _new_run(spark, "packet_counts", folder), []
+    for width in ("100ms", "1s"):
+        report = build_throughput_report(_packets(spark, folder), width, REPORT_WINDOW)
+        for kind, write in (("series", write_series_csv), ("matrix", write_matrix_csv)):
+            write(report, "packets", width, f"{run}/{kind}_{width}.csv")
+            lines.append(read_report_lines(spark, f"{run}/{kind}_{width}.csv").select(F.lit(f"{kind}_{width}").alias("file"), "line_no", "line"))
+    return reduce(DataFrame.unionByName, lines)
+
+
+def measure_all_conversations(spark: SparkSession, folder: str) -> DataFrame:
+    """Traffic and retransmission rate of every conversation in each second."""
+    return traffic.conversation_measures(_packets(spark, folder).where(window_predicate(REPORT_WINDOW)), "1s")
+
+
+def retransmission_causes(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether each repeated TCP segment was sent again or captured twice."""
+    return retransmissions.retransmission_causes(_packets(spark, folder).where(window_predicate(REPORT_WINDOW)))
+
+
 def host_traffic_per_second(spark: SparkSession, folder: str) -> DataFrame:
     p = filters.filter_host(_packets(spark, folder), WEB_SERVER, "exact")
     return build_throughput_report(p, "1s", REPORT_WINDOW)
@@ -383,6 +406,15 @@ def search_and_measure(spark: SparkSession, folder: str) -> DataFrame:
     return search.search_and_measure(_packets(spark, folder), searches, "bytes", "1s", REPORT_WINDOW)
 
 
+def capture_export_round_trip(spark: SparkSession, folder: str) -> DataFrame:
+    """Export the packets of each protocol and read the files back."""
+    run, parts = _new_run(spark, "round_trip", folder), []
+    for name in ("TCP", "UDP", "ICMP", "Fragment", "other"):
+        selected = _packets(spark, folder).where(F.coalesce("protocol", F.lit("other")) == name)
+        parts.append(round_trip.export_and_read_back(selected, f"{run}/{name}").select(F.lit(name).alias("selection"), "*"))
+    return reduce(DataFrame.unionByName, parts)
+
+
 # --- console requests ----------------------------------------------------------
 
 
@@ -559,6 +591,20 @@ def quarantine_summary(spark: SparkSession, folder: str) -> DataFrame:
     return quarantine.summary(dataset.quarantine(spark, folder, REPORT_WINDOW))
 
 
+def load_src_table(spark: SparkSession, folder: str) -> DataFrame:
+    """Load the first capture into the lasting table ``src``, then all of them,
+    and search it by name from a new session that loads nothing."""
+    location = job_dir(spark, "src_table", dataset.packet_table_path(spark, folder))
+    database = f"captures_{location.rsplit('/', 1)[1]}"
+    packets = _packets(spark, folder)
+    first = packets.agg(F.min("capture_id")).first()[0]
+    src_table.load_src(spark, packets.where(F.col("capture_id") == first), location, database)
+    src_table.load_src(spark, packets, location, database)
+    later = spark.newSession()
+    later.catalog.setCurrentDatabase(database)
+    return later.sql("SELECT * FROM src")
+
+
 def upsert_packet_table(spark: SparkSession, folder: str) -> DataFrame:
     """Merge every record into a table that lacks the first capture file:
     the merged table must equal the full packet table."""

@@ -16,7 +16,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wirelake.functions.timebins import NS_PER_SECOND, bin_label, bin_start, width_ns
@@ -28,6 +28,7 @@ from wirelake.operators.traffic import (
     segment_counts,
     throughput_per_bin,
 )
+from wirelake.session import stored
 
 #: Bins per generated chunk when filling gaps.
 FILL_CHUNK_BINS = 36_000
@@ -55,6 +56,7 @@ def fill_alignment(width: str | int) -> int:
 def fill_bins(series: DataFrame, width: str | int, defaults: dict[str, object]) -> DataFrame:
     """Every bin of the filled range joined to ``series`` (``bin`` plus value
     columns), with ``defaults`` in empty bins.  Empty series, empty result."""
+    series = stored(series, "series")  # small, and read more than once from here on
     align = fill_alignment(width)
     chunk = FILL_CHUNK_BINS
     extent = series.agg(F.min("bin").alias("lo"), F.max("bin").alias("hi")).filter(F.col("lo").isNotNull())
@@ -165,3 +167,13 @@ def write_matrix_csv(report: DataFrame, value: str, width: str | int, path: str,
     wide = matrix_report(report, value, width)
     lines = wide.select(F.col("row").alias("order"), F.concat_ws(",", "label", *names).alias("line"))
     _write_lines(lines, "," + ",".join(names), path, legacy)
+
+
+def read_report_lines(spark: SparkSession, path: str) -> DataFrame:
+    """``line_no`` (from 1) and ``line`` of a report written by this module.
+
+    A report is bounded by its time window and is one file, read whole.
+    """
+    lines = F.split(F.regexp_replace("value", r"\n\z", ""), "\n")
+    found = spark.read.text(path, wholetext=True).where("value != ''").select(F.posexplode(lines).alias("n", "line"))
+    return found.select((F.col("n") + 1).cast("long").alias("line_no"), "line")

@@ -369,8 +369,12 @@ def write_captures(records: DataFrame, path: str, partitions: int | None = None)
     spark = records.sparkSession
     jvm = spark.sparkContext._jvm
     pattern = jvm.org.apache.hadoop.fs.Path(f"{path}/*.pcap")
-    if pattern.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(pattern):
+    fs = pattern.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if fs.globStatus(pattern):
         raise FileExistsError(f"{path} already holds capture files")
+    # A path without a scheme means the cluster's file system, also to the writers.
+    path = fs.makeQualified(pattern.getParent()).toString()
+    path = path.replace("file:/", "file:///", 1) if not path.startswith("file://") else path
     ship_package(spark)
     spark.dataSource.register(_writer_classes())
     # The snap length pass reads only the captured-length column when the

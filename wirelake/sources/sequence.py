@@ -14,7 +14,9 @@ arrival order inside a file is kept for reassembly and late-arrival checks.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Iterator
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wirelake.functions.binary import hex_uint_le
@@ -37,23 +39,36 @@ def load_raw_records(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(RAW_RECORD_SCHEMA).parquet(path)
 
 
-def load_sequence_files(spark: SparkSession, paths: str, sensor: str) -> DataFrame:
-    """Read SequenceFiles of one sensor straight from storage.
+def _split_files(rdd) -> list[str]:
+    """The file that each partition of a SequenceFile scan reads from."""
+    partitions = rdd._jrdd.partitions()
+    return [partitions.get(i).inputSplit().value().getPath().toString() for i in range(partitions.size())]
+
+
+def load_sequence_files(spark: SparkSession, paths: str) -> DataFrame:
+    """``path, key, value`` of every record of many SequenceFiles.
 
-    Hadoop splits SequenceFiles at sync markers, so big files are read in
-    parallel.  The result has the raw record schema; ``file_path`` comes from
-    the input file of each split.
+    ``paths`` may hold patterns and commas.  Hadoop splits the files at their
+    sync marks, so big ones are read in parallel; each partition reads from one
+    file, whose path its records get.
     """
-    from pyspark.sql.types import BinaryType, IntegerType, StructField, StructType
+    rdd = spark.sparkContext.sequenceFile(paths, "org.apache.hadoop.io.IntWritable", "org.apache.hadoop.io.BytesWritable")
+    files = _split_files(rdd)
 
-    rdd = spark.sparkContext.sequenceFile(
-        paths, "org.apache.hadoop.io.IntWritable", "org.apache.hadoop.io.BytesWritable"
-    )
-    schema = StructType([StructField("key", IntegerType()), StructField("value", BinaryType())])
-    df = spark.createDataFrame(rdd.map(lambda kv: (kv[0], bytearray(kv[1]))), schema)
-    return df.select(
-        F.lit(sensor).alias("sensor"), F.input_file_name().alias("file_path"), "key", "value"
-    )
+    def with_path(partition: int, records: Iterator) -> Iterator[tuple]:
+        return ((files[partition], key, value) for key, value in records)
+
+    return spark.createDataFrame(rdd.mapPartitionsWithIndex(with_path), "path string, key int, value binary", verifySchema=False)
+
+
+def located_records(records: DataFrame) -> DataFrame:
+    """Raw records of files stored as ``.../sensor=<name>/file=<name>/...``,
+    names percent-encoded, with the sensor and file their location tells."""
+    def part(name: str) -> Column:
+        encoded = F.regexp_extract("path", f"/{name}=([^/]*)/", 1)
+        return F.url_decode(F.replace(encoded, F.lit("+"), F.lit("%2B")))  # in a path, a plus is no blank
+
+    return records.select(part("sensor").alias("sensor"), part("file").alias("file_path"), "key", "value")
 
 
 def distinct_records(raw: DataFrame) -> DataFrame:
