@@ -55,6 +55,13 @@ def test_udp_vector_and_checksum(spark):
     assert audit.udpsum == 0 and audit.valid is True
 
 
+def test_ipv6_addresses(spark):
+    mapped, plain, near = (bytes.fromhex(h) for h in ("00" * 10 + "ffff0a000001", "20010db8" + "00" * 11 + "01", "00" * 9 + "01ffff0a000001"))
+    frames = [ethernet(bytes.fromhex("6000000000003b40") + a + mapped, 0x86DD) for a in (plain, near)]
+    rows = decode_values(spark, [record(10**18, f) for f in frames]).collect()
+    assert [(r.src, r.dst) for r in rows] == [("2001:db8:0:0:0:0:0:1", "10.0.0.1"), ("0:0:0:0:1:ffff:a00:1", "10.0.0.1")]
+
+
 def test_wrong_and_absent_udp_checksum(spark):
     frame = ethernet(ipv4_header("10.0.0.1", "192.0.2.1", 17, 10) + udp_datagram(40000, 53, b"hi", 0x1234))
     none = ethernet(ipv4_header("10.0.0.1", "192.0.2.1", 17, 10) + udp_datagram(40000, 53, b"hi", 0))

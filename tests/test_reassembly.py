@@ -46,6 +46,13 @@ def test_last_fragment_first_breaks_the_batch(spark):
     assert all(r.payload is None and r.src_port is None for r in rows)
 
 
+def test_fragments_without_addresses_keep_their_batch(spark):
+    # IPv6 frames cut off before the addresses end, but named fragments by their next header.
+    cut = bytes(12) + bytes.fromhex("86dd6000000000102c40") + bytes(10)
+    rows = reassemble_datagrams(packets_of(spark, [cut, cut])).collect()
+    assert [(r.src, r.dst, r.status, r.fragments, r.first_record_pos) for r in rows] == [(None, None, "open", 1, 0)]
+
+
 CASES = [
     ([seg(102, b"cd"), seg(100, b"ab"), seg(100, b"XY"), seg(104, b"", FIN | ACK)], ("complete", 2, b"abcd")),
     ([seg(100, b"ab"), seg(103, b"d"), seg(104, b"", FIN | ACK)], ("broken", 2, b"")),

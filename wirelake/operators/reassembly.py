@@ -46,8 +46,19 @@ def with_batches(df: DataFrame, key: list[str], flush: Column) -> DataFrame:
     )
 
 
-def _ordered_concat(column: str, order: str) -> Column:
-    return F.expr(f"listagg(`{column}`, X'') WITHIN GROUP (ORDER BY `{order}`)")
+def _batches(pieces: DataFrame, packets: DataFrame, key: list[str], start: str, keep: dict[str, Column]) -> DataFrame:
+    """One row per batch of kept pieces, which carry ``key``, ``capture_id``,
+    ``record_pos``, ``start`` and their batch's ``status``.
+
+    Payloads are looked up and joined, in order of ``start``, for complete
+    batches only; those of open and broken ones are never moved.
+    """
+    counts = {"first_record_pos": F.min("record_pos"), "pieces": F.count(F.lit(1)).cast("int"), "status": F.first("status"), **keep}
+    totals = [column.alias(name) for name, column in counts.items()]
+    payloads = packets.select("capture_id", "record_pos", payload_bytes().alias("payload"))
+    whole = pieces.where("status = 'complete'").join(payloads, ["capture_id", "record_pos"])
+    joined = F.expr(f"listagg(payload, X'') WITHIN GROUP (ORDER BY `{start}`)").alias("payload")
+    return whole.groupBy(*key).agg(*totals, joined).unionByName(pieces.where("status != 'complete'").groupBy(*key).agg(*totals), allowMissingColumns=True)
 
 
 # --- TCP -------------------------------------------------------------------
@@ -67,39 +78,19 @@ def reassemble_tcp(packets: DataFrame, flush_on_push: bool = False) -> DataFrame
     """
     tcp = packets.filter((F.col("protocol") == "TCP") & tcp_header_complete())
     flush = tcp_flag("fin") | tcp_flag("psh") if flush_on_push else tcp_flag("fin")
-    rows = with_batches(tcp.select(*FLOW, "record_pos", "tcp_seq", "len", "tcp_flags", "frame", "payload_offset"), FLOW, flush)
+    rows = with_batches(tcp.select(*FLOW, "record_pos", "tcp_seq", "len", "tcp_flags"), FLOW, flush)
     bkey = [*FLOW, "batch"]
-    closed = rows.filter(F.col("flush") == 1).select(*bkey).distinct().withColumn("closed", F.lit(True))
-    segs = (
-        rows.filter(F.col("len") > 0)
-        .groupBy(*bkey, "tcp_seq", "len")
-        .agg(
-            F.min("record_pos").alias("record_pos"),
-            F.min_by(payload_bytes(), F.col("record_pos")).alias("payload"),
-        )
-    )
-    base = segs.groupBy(*bkey).agg(F.min_by("tcp_seq", "record_pos").alias("base"))
+    closed = rows.groupBy(*bkey).agg(F.max("flush").alias("closed"), F.min_by("tcp_seq", F.when(F.col("len") > 0, F.col("record_pos"))).alias("base"))
+    segs = rows.filter(F.col("len") > 0).groupBy(*bkey, "tcp_seq", "len").agg(F.min("record_pos").alias("record_pos")).join(closed, bkey)
     rel = F.pmod(F.col("tcp_seq") - F.col("base"), F.lit(TWO_32))
-    segs = segs.join(base, bkey).withColumn("start", F.when(rel >= TWO_31, rel - TWO_32).otherwise(rel))
-    w = Window.partitionBy(*bkey).orderBy("start", "len")
-    segs = segs.withColumn("prev_end", F.lag(F.col("start") + F.col("len")).over(w))
-    batches = segs.groupBy(*bkey).agg(
-        F.min("record_pos").alias("first_record_pos"),
-        F.count(F.lit(1)).cast("int").alias("segments"),
-        F.count_if(F.col("prev_end").isNotNull() & (F.col("prev_end") != F.col("start"))).alias("breaks"),
-        _ordered_concat("payload", "start").alias("joined"),
-    )
-    batches = batches.join(closed, bkey, "left")
-    status = (
-        F.when(F.col("closed").isNull(), F.lit("open"))
-        .when(F.col("breaks") == 0, F.lit("complete"))
-        .otherwise(F.lit("broken"))
-    )
-    payload = (
-        F.when(status == "complete", F.col("joined"))
-        .when(status == "broken", F.lit(b"").cast("binary"))
-    )
-    return batches.select(*bkey, "first_record_pos", "segments", status.alias("status"), payload.alias("payload"))
+    segs = segs.withColumn("start", F.when(rel >= TWO_31, rel - TWO_32).otherwise(rel))
+    batch = Window.partitionBy(*bkey)
+    segs = segs.withColumn("prev_end", F.lag(F.col("start") + F.col("len")).over(batch.orderBy("start", "len")))
+    breaks = F.max(F.coalesce(F.col("prev_end") != F.col("start"), F.lit(False))).over(batch)
+    status = F.when(F.col("closed") == 0, "open").when(breaks, "broken").otherwise("complete")
+    found = _batches(segs.withColumn("status", status), tcp, bkey, "start", {})
+    payload = F.when(F.col("status") == "broken", F.lit(b"").cast("binary")).otherwise(F.col("payload"))
+    return found.select(*bkey, "first_record_pos", F.col("pieces").alias("segments"), "status", payload.alias("payload"))
 
 
 # --- IP datagrams -------------------------------------------------------------
@@ -115,35 +106,22 @@ def reassemble_datagrams(packets: DataFrame) -> DataFrame:
     protocol and ports.  Otherwise ``broken`` (ended) or ``open`` (no last
     fragment), named ``Fragment`` with no ports.
     """
-    frags = packets.filter(F.coalesce(F.col("fragment"), F.lit(False))).select(
-        *DATAGRAM, "sensor", "record_pos", "fragment_offset", "len", "last_fragment", "frame", "payload_offset"
-    )
-    rows = with_batches(frags, DATAGRAM, F.col("last_fragment"))
-    bkey = [*DATAGRAM, "batch"]
-    firsts = rows.groupBy(*bkey).agg(
-        F.min("record_pos").alias("first_record_pos"),
-        F.max("flush").alias("closed"),
-        F.first("sensor").alias("sensor"),
-        F.max(F.when(F.col("flush") == 1, F.col("fragment_offset") + F.col("len"))).alias("last_end"),
-    )
-    kept = rows.groupBy(*bkey, "fragment_offset", "len").agg(
-        F.min_by(payload_bytes(), F.col("record_pos")).alias("payload")
-    )
-    w = Window.partitionBy(*bkey).orderBy("fragment_offset", "len")
-    kept = kept.withColumn("prev_end", F.lag(F.col("fragment_offset") + F.col("len")).over(w))
-    agg = kept.groupBy(*bkey).agg(
-        F.count(F.lit(1)).cast("int").alias("fragments"),
-        F.min("fragment_offset").alias("min_offset"),
-        F.max(F.col("fragment_offset") + F.col("len")).alias("max_end"),
-        F.count_if(F.col("prev_end").isNotNull() & (F.col("prev_end") != F.col("fragment_offset"))).alias("breaks"),
-        _ordered_concat("payload", "fragment_offset").alias("joined"),
-    )
-    out = firsts.join(agg, bkey)
-    complete = (F.col("min_offset") == 0) & (F.col("breaks") == 0) & (F.col("max_end") == F.col("last_end"))
-    status = (
-        F.when(F.col("closed") == 0, F.lit("open")).when(complete, F.lit("complete")).otherwise(F.lit("broken"))
+    # A cut-off header may lack addresses; as one struct, null parts of a key are equal.
+    frags = packets.filter(F.coalesce(F.col("fragment"), F.lit(False))).withColumn("key", F.struct(*DATAGRAM))
+    rows = with_batches(frags.select("key", "sensor", "record_pos", "fragment_offset", "len", "last_fragment"), ["key"], F.col("last_fragment"))
+    bkey = ["key", "batch"]
+    ends = rows.groupBy(*bkey).agg(
+        F.max("flush").alias("closed"), F.max(F.when(F.col("flush") == 1, F.col("fragment_offset") + F.col("len"))).alias("last_end")
     )
-    out = out.withColumn("status", status)
+    kept = rows.groupBy(*bkey, "fragment_offset", "len").agg(F.min("record_pos").alias("record_pos"), F.first("sensor").alias("sensor")).join(ends, bkey)
+    batch = Window.partitionBy(*bkey)
+    end = F.col("fragment_offset") + F.col("len")
+    kept = kept.withColumn("prev_end", F.lag(end).over(batch.orderBy("fragment_offset", "len")))
+    breaks = F.max(F.coalesce(F.coalesce("prev_end", F.lit(0)) != F.col("fragment_offset"), F.lit(True))).over(batch)
+    status = F.when(F.col("closed") == 0, "open").when(breaks | (F.max(end).over(batch) != F.col("last_end")), "broken").otherwise("complete")
+    kept = kept.withColumns({"status": status, "capture_id": F.col("key.capture_id")})
+    out = _batches(kept, frags, bkey, "fragment_offset", {"sensor": F.first("sensor")})
+    out = out.select("key.*", F.col("pieces").alias("fragments"), "first_record_pos", "status", "sensor", F.col("payload").alias("joined"))
     h = F.hex(F.substring("joined", 1, 4))
     p = F.col("ip_protocol")
     name = F.lit(None).cast("string")

@@ -9,11 +9,15 @@ built from ``capture_records`` once, under the session's shared folder
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 
 from wirelake.plans.ingest import ingest_sequence_records, path_fingerprint, publish_table
 from wirelake.session import apply_job_conf, job_dir
-from wirelake.sources.sequence import load_raw_records, read_sequence_records
+from wirelake.sources.captures import rejected_files
+from wirelake.sources.reports import quarantined_lines
+from wirelake.sources.sequence import load_raw_records, quarantined_records, read_sequence_records
 
 
 def table_path(folder: str, name: str) -> str:
@@ -44,6 +48,31 @@ def packet_table_path(spark: SparkSession, folder: str) -> str:
     return job_dir(spark, "packets", *inputs)
 
 
+def set_aside(spark: SparkSession, folder: str, name: str, tables: tuple[str, ...], build: Callable[[], DataFrame]) -> DataFrame:
+    """Rows that a job over ``tables`` does not use, with a ``reason``.
+
+    They are written once for each input, as ``quarantine_<name>`` in the
+    shared folder.
+    """
+    path = job_dir(spark, f"quarantine_{name}", *[path_fingerprint(spark, table_path(folder, t)) for t in tables])
+    return publish_table(spark, lambda staging: build().write.parquet(staging), path)
+
+
+def unregistered_records(spark: SparkSession, folder: str) -> DataFrame:
+    """Records of sensors that the registry lacks."""
+    return set_aside(spark, folder, "records", ("capture_records", "sensors"), lambda: quarantined_records(raw_records(spark, folder), sensors(spark, folder)))
+
+
+def rejected_captures(spark: SparkSession, folder: str) -> DataFrame:
+    """Capture files that cannot be read."""
+    return set_aside(spark, folder, "captures", ("capture_files",), lambda: rejected_files(capture_files(spark, folder)))
+
+
+def damaged_report_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Lines of old reports that do not fit their header."""
+    return set_aside(spark, folder, "report_lines", ("report_files",), lambda: quarantined_lines(load(spark, folder, "report_files")))
+
+
 def packets(spark: SparkSession, folder: str) -> DataFrame:
     """The decoded packet table of the dataset, built on first use."""
     apply_job_conf(spark)
@@ -88,6 +117,6 @@ def capture_packets(spark: SparkSession, folder: str) -> DataFrame:
     path = capture_packet_table_path(spark, folder)
 
     def build(staging: str) -> None:
-        ingest_capture_files(spark, capture_files(spark, folder), staging, f"{staging}_rejected")
+        ingest_capture_files(spark, capture_files(spark, folder), staging)
 
     return publish_table(spark, build, path)

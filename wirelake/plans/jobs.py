@@ -58,11 +58,18 @@ INGEST_COLUMNS = [
 
 
 def ingest_sequence_records(spark: SparkSession, folder: str) -> DataFrame:
-    """Build (or resume) the packet table of the dataset and return it."""
+    """Build (or resume) the packet table of the dataset and return it.
+
+    Records of unregistered sensors are set aside, and ``src`` is there to search.
+    """
+    dataset.unregistered_records(spark, folder)
+    src_view(spark, folder)
     return _packets(spark, folder).select(*INGEST_COLUMNS)
 
 
 def read_sequence_records(spark: SparkSession, folder: str) -> DataFrame:
+    """Typed records; those of unregistered sensors are set aside."""
+    dataset.unregistered_records(spark, folder)
     return dataset.records(spark, folder).select(
         "capture_id", "record_pos", "sensor", "link_type", "ts_ns", "cap_len", "orig_len", "frame"
     )
@@ -469,6 +476,8 @@ def udp_checksum_failures_by_host(spark: SparkSession, folder: str) -> DataFrame
 
 
 def read_report_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Values of old reports; damaged lines are set aside."""
+    dataset.damaged_report_lines(spark, folder)
     return report_files.read_report_files(dataset.load(spark, folder, "report_files"))
 
 
@@ -485,6 +494,8 @@ CAPTURE_INGEST_COLUMNS = [
 
 
 def read_capture_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Framed records; files that cannot be read are set aside."""
+    dataset.rejected_captures(spark, folder)
     recs = captures.read_capture_files(dataset.capture_files(spark, folder))
     return recs.select("capture_id", "record_pos", "link_type", "ts_ns", "cap_len", "orig_len", "frame")
 
@@ -494,6 +505,8 @@ def capture_inventory(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def ingest_capture_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Decoded packets of the archive; files that cannot be read are set aside."""
+    dataset.rejected_captures(spark, folder)
     return dataset.capture_packets(spark, folder).select(*CAPTURE_INGEST_COLUMNS)
 
 
