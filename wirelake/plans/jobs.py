@@ -12,17 +12,18 @@ other values.
 
 from __future__ import annotations
 
+import secrets
 import uuid
-from functools import reduce
+from functools import cache, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wirelake.operators import access_log, archive, checksum, connections, filters, http, quality, reassembly, retransmissions, sketches, traffic
+from wirelake.operators import access_log, anonymize, archive, checksum, connections, filters, http, quality, reassembly, retransmissions, sketches, traffic
 from wirelake.operators.decode import tcp_flag, tcp_header_complete
 from wirelake.operators.views import hex_dump as render_hex
 from wirelake.operators.views import src_view as build_src_view
-from wirelake.plans import dataset, quarantine, round_trip, search, src_table, versions
+from wirelake.plans import dataset, merge_archive, quarantine, round_trip, search, src_table, versions
 from wirelake.plans.reports import (
     retransmission_report as build_retransmission_report,
 )
@@ -30,7 +31,7 @@ from wirelake.plans.reports import (
     throughput_report as build_throughput_report,
 )
 from wirelake.plans.reports import read_report_lines, window_predicate, write_matrix_csv, write_series_csv
-from wirelake.session import job_dir, ship_package
+from wirelake.session import job_dir, ship_package, stored
 from wirelake.sources import captures, requests
 from wirelake.streaming import pipelines
 from wirelake.sources import reports as report_files
@@ -413,6 +414,22 @@ def search_and_measure(spark: SparkSession, folder: str) -> DataFrame:
     return search.search_and_measure(_packets(spark, folder), searches, "bytes", "1s", REPORT_WINDOW)
 
 
+@cache
+def _random_secret() -> str:
+    return secrets.token_hex(32)
+
+
+def anonymized_export(spark: SparkSession, folder: str, secret: str | None = None) -> DataFrame:
+    """Export all IP packets without payload and under new addresses.
+
+    Without a ``secret``, all exports of this process share a random one, which
+    is never written anywhere.
+    """
+    rows = stored(anonymize.anonymized(_packets(spark, folder), secret or _random_secret()), "anonymized")
+    captures.write_captures(search.export_rows(rows.withColumn("cap_len", F.length("frame"))), _new_run(spark, "anonymized_export", folder))
+    return rows.select("capture_id", "record_pos", "src", "dst", "frame")
+
+
 def capture_export_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     """Export the packets of each protocol and read the files back."""
     run, parts = _new_run(spark, "round_trip", folder), []
@@ -518,6 +535,12 @@ def duplicate_capture_files(spark: SparkSession, folder: str) -> DataFrame:
     return archive.duplicate_files(dataset.capture_files(spark, folder))
 
 
+def merge_capture_archive(spark: SparkSession, folder: str) -> DataFrame:
+    """Merge the archive into one capture file per link type and minute."""
+    dataset.rejected_captures(spark, folder)
+    return merge_archive.merge_archive(dataset.capture_files(spark, folder), _new_run(spark, "merged_archive", folder))
+
+
 # --- reassembly and HTTP -------------------------------------------------------
 
 DATAGRAM_COLUMNS = [

@@ -305,14 +305,20 @@ def _writer_classes():
                 for batch in iterator:
                     recs = batch.column("record").to_pylist()
                     links = batch.column("link_type").to_pylist()
-                    for rec, link in zip(recs, links):
+                    named = batch.column("file").to_pylist()
+                    for rec, link, file in zip(recs, links, named):
                         link = 1 if link is None else int(link)
-                        if link not in streams:
-                            name = f"{tmp}/part-{part:05d}-{attempt}-link{link}.pcap"
-                            streams[link] = fs.open_output_stream(name)
-                            streams[link].write(file_header(self.snaplen, link))
+                        if (link, file) not in streams:
+                            if file is not None:  # rows of one file come together: the last one is done
+                                for s in streams.values():
+                                    s.close()
+                                streams.clear()
+                                fs.create_dir(f"{tmp}/{part}-{attempt}", recursive=True)
+                            name = f"{tmp}/part-{part:05d}-{attempt}-link{link}.pcap" if file is None else f"{tmp}/{part}-{attempt}/{file}.pcap"
+                            streams[link, file] = fs.open_output_stream(name)
+                            streams[link, file].write(file_header(self.snaplen, link))
                             files.append(name)
-                        streams[link].write(rec)
+                        streams[link, file].write(rec)
                         count += 1
             finally:
                 for s in streams.values():
@@ -348,7 +354,7 @@ def _writer_classes():
             return "wirelake_pcap"
 
         def schema(self):
-            return "record binary, link_type int"
+            return "record binary, link_type int, file string"
 
         def writer(self, schema, overwrite):
             return CaptureWriter(self.options)
@@ -366,6 +372,21 @@ def write_captures(records: DataFrame, path: str, partitions: int | None = None)
     The snap length written covers the longest frame in the selection.
     ``path`` must not hold capture files yet, which would mix two selections.
     """
+    order = ["ts_ns", "capture_id", "record_pos"]
+    ranged = records.repartitionByRange(partitions, *order) if partitions else records.repartitionByRange(*order)
+    _save(records, ranged.sortWithinPartitions(*order).withColumn("file", F.lit(None).cast("string")), path)
+
+
+def write_named_captures(records: DataFrame, path: str) -> None:
+    """Write ``records`` as in ``write_captures``, each into the capture file that
+    its ``file`` column names.
+
+    A file is written by one task, which streams its records in time order.
+    """
+    _save(records, records.repartition("file").sortWithinPartitions("file", "ts_ns", "capture_id", "record_pos"), path)
+
+
+def _save(records: DataFrame, ordered: DataFrame, path: str) -> None:
     spark = records.sparkSession
     jvm = spark.sparkContext._jvm
     pattern = jvm.org.apache.hadoop.fs.Path(f"{path}/*.pcap")
@@ -381,16 +402,12 @@ def write_captures(records: DataFrame, path: str, partitions: int | None = None)
     # rows carry one, not the frames themselves.
     size = F.col("cap_len") if "cap_len" in records.columns else F.length("record") - 16
     longest = records.agg(F.max(size).alias("m")).collect()[0]["m"] or 0
-    snaplen = max(65536, int(longest))
-    order = ["ts_ns", "capture_id", "record_pos"]
-    ranged = records.repartitionByRange(partitions, *order) if partitions else records.repartitionByRange(*order)
     (
-        ranged.sortWithinPartitions(*order)
-        .select("record", F.col("link_type").cast("int").alias("link_type"))
+        ordered.select("record", F.col("link_type").cast("int").alias("link_type"), "file")
         .write.format("wirelake_pcap")
         .mode("append")
         .option("job", uuid.uuid4().hex)
-        .option("snaplen", str(snaplen))
+        .option("snaplen", str(max(65536, int(longest))))
         .save(path)
     )
 
