@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import time
+
 import pytest
 
 from wirelake.llm.html_blocks import blocks
@@ -48,6 +50,24 @@ def test_text_after_elements_without_text(element):
     assert [b.text for b in blocks(f"<p>Before.</p>{element}<p>After.</p><p>Last.</p>")] == ["Before.", "After.", "Last."]
 
 
+@pytest.mark.parametrize("page,texts", [
+    ("<p title=it's>First.</p><p>Don't stop.</p><p>Last.</p>", ["First.", "Don't stop.", "Last."]),
+    ("<img alt=\"5\" tall\"><p>Only this.", ["Only this."]),
+    ("<p title = 'a > b' x=\"c>d\">Only this.</p>", ["Only this."]),
+    ("<p>1 <2 and 3 <3", ["1 <2 and 3 <3"]),
+    ("<p>Text.</p><a href='cut", ["Text."]),
+])
+def test_quotes_and_broken_tags(page, texts):
+    assert [b.text for b in blocks(page)] == texts
+
+
+@pytest.mark.parametrize("piece", ["<a", "<a ", "<a =", "<!", "<svg ", "<style ", "</", "<a b='", "<script></script", "<", "<p>"])
+def test_a_megabyte_of_broken_markup_is_quick(piece):
+    start = time.process_time()
+    blocks(piece * (1_000_000 // len(piece)))
+    assert time.process_time() - start < 5
+
+
 def test_custom_elements_are_not_links():
     assert [(b.text, b.linked) for b in blocks("<a-card>Text.</a-card><p>More.</p>")] == [("Text.", 0), ("More.", 0)]
 

@@ -15,8 +15,12 @@ INLINE = frozenset(
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 #: Elements that an element of the same group ends when its end tag is missing.
 SIBLINGS = {"p": "p", "li": "li", "dt": "dd", "dd": "dd", "tr": "tr", "td": "td", "th": "td", "option": "option"}
+#: The rest of a tag after its name.  A quote opens a value only right after an
+#: equals sign.  Nothing is tried twice, and the end of the page ends any tag, so
+#: broken markup of any length takes one pass.
+REST = r"""(?:[^>=]++|=\s*+(?:"[^"]*+(?:"|\Z)|'[^']*+(?:'|\Z))?+)*+(?:>|\Z)"""
 TAG = re.compile(
-    rf"<!--.*?(?:-->|\Z)|<svg(?=[\s/])[^>]*/>|<({SILENT})(?=[\s/>])[^>]*>.*?(?:</\1\s*>|(?=<body[\s/>])|\Z)|<(/?)([a-zA-Z][^\s/>\"']*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>|<[!?][^>]*>",
+    rf"<!--.*?(?:-->|\Z)|<svg(?=[\s/])[^>]*+(?<=/)>|<({SILENT})(?=[\s/>]){REST}.*?(?:</\1\s*+>|(?=<body[\s/>])|\Z)|<(/?)([a-zA-Z][^\s/>]*+)({REST})|<[!?][^>]*+(?:>|\Z)",
     re.S | re.I,
 )
 NAMES = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
@@ -90,6 +94,6 @@ def blocks(html: str) -> list[Block]:
             if path and (SIBLINGS.get(path[-1][0]) == group if group else path[-1][0] == "p"):
                 path.pop()
             path.append(_step(name, tag[4]))
-    parts.append(html[at:] if not html.startswith("<", at) else "")
+    parts.append(html[at:])
     close()
     return found

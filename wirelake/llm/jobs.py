@@ -45,7 +45,7 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """What is left of each document once passages of 50 words or more that an
     earlier document has are gone, as a hash of the words left."""
     found = substring_dedup.cut_passages(table(spark, folder, "documents"))
-    words = F.regexp_replace(F.regexp_replace("text", r"[ \t-\r]+", " "), "^ | $", "")
+    words = F.btrim(F.regexp_replace("text", r"[ \t-\r]+", " "), F.lit(" "))
     return found.select("doc_id", "n_words", "n_removed", F.sha2(words, 256).alias("kept_sha256"))
 
 
