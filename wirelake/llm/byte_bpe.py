@@ -21,11 +21,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wirelake.llm import arrays
-from wirelake.llm.bpe import BYTE_LEVEL, MEMORY
+from wirelake.llm.bpe import BYTE_LEVEL
 from wirelake.session import ship_package
 
 #: Longer texts are split into words piece by piece, to bound memory.
-PIECE_CHARS = 1 << 20
+PIECE_CHARS = 1 << 18
+#: Words and pairs of tokens that a worker remembers before it starts over
+#: (about 40 MB each).
+WORDS_KNOWN, PAIRS_KNOWN = 200_000, 200_000
 
 
 def read_ranks(name: str, folder: str | None = None) -> dict[bytes, int]:
@@ -84,7 +87,7 @@ class Vocabulary:
         """Whether token ``b`` can come right after token ``a``."""
         found = self.apart.get((a, b))
         if found is None:
-            if len(self.apart) > MEMORY:
+            if len(self.apart) > PAIRS_KNOWN:
                 self.apart.clear()
             found = self.apart[a, b] = self._stay_apart(a, b, self.end)
         return found
@@ -170,9 +173,12 @@ class WordIds(dict):
 
     def encode(self, text: str) -> bytes:
         """The ids of a text, each word of the split pattern by itself."""
-        if len(self) > MEMORY:
-            self.clear()
-        return b"".join(b"".join([self[word] for word in words]) for words in split_words(text))
+        parts = []
+        for words in split_words(text):
+            if len(self) > WORDS_KNOWN:
+                self.clear()
+            parts.append(b"".join([self[word] for word in words]))
+        return b"".join(parts)
 
 
 def split_words(text: str, size: int = PIECE_CHARS) -> Iterator[list[str]]:
@@ -210,7 +216,7 @@ def encode(documents: DataFrame, name: str = "byte_bpe_50k.tiktoken", folder: st
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words = _word_ids(*tables)
         for whole in batches:
-            for batch in arrays.slices(whole, "text"):
+            for batch in arrays.slices(whole, "text", 1 << 20):
                 ids = [words.encode(text or "") for text in batch.column("text").to_pylist()]
                 yield pa.record_batch([batch.column("doc_id"), pa.array(ids, pa.binary())], ["doc_id", "ids"])
 
@@ -228,7 +234,7 @@ def decode(encoded: DataFrame, name: str = "byte_bpe_50k.tiktoken", folder: str
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for whole in batches:
-            for batch in arrays.slices(whole, "ids"):
+            for batch in arrays.slices(whole, "ids", 1 << 20):
                 ids, at = arrays.numbers(batch.column("ids"), "<u4")
                 parts = [tokens[i] for i in ids.tolist()]
                 texts = [b"".join(parts[a:b]) for a, b in zip(at[:-1].tolist(), at[1:].tolist())]
