@@ -59,12 +59,11 @@ def conversations_of_turns(turns: DataFrame, ids: DataFrame | None = None) -> Da
         _short(F.concat(F.sha2(F.coalesce("role", F.lit("")), 256), F.sha2(text, 256))).alias("text"),
         F.regexp_count(text, F.lit(r"[^\x20\x09-\x0D]+")).cast("long").alias("words"),
     )
-    found = turns.where("conv_id is not null").groupBy("conv_id").agg(F.sort_array(F.collect_list(turn)).alias("turns"))
-    found = found.select("conv_id", F.transform("turns", lambda t: F.struct(t["text"], t["words"])).alias("turns"))
-    if ids is None:
-        return found
-    silent = ids.select("conv_id").where("conv_id is not null").distinct().join(found.select("conv_id"), "conv_id", "left_anti")
-    return found.unionByName(silent, allowMissingColumns=True).withColumn("turns", F.coalesce("turns", F.slice(F.array(F.lit(None).cast(found.schema["turns"].dataType.elementType)), 1, 0)))
+    rows = turns.select("conv_id", turn.alias("turn"))
+    if ids is not None:  # a row without a turn for each
+        rows = rows.unionByName(ids.select("conv_id"), allowMissingColumns=True)
+    found = rows.where("conv_id is not null").groupBy("conv_id").agg(F.sort_array(F.collect_list("turn")).alias("turns"))
+    return found.select("conv_id", F.transform("turns", lambda t: F.struct(t["text"], t["words"])).alias("turns"))
 
 
 def _halves(pieces: DataFrame, half: int) -> tuple[DataFrame, DataFrame]:
