@@ -447,8 +447,10 @@ def parse_search_requests(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def run_search_requests(spark: SparkSession, folder: str) -> DataFrame:
-    parsed = parse_search_requests(spark, folder)
-    return search.run_search_requests(spark, parsed, _packets(spark, folder))
+    """Run all console requests; invalid ones are set aside with a reason."""
+    found = stored(search.run_search_requests(spark, parse_search_requests(spark, folder), _packets(spark, folder)), "requests_run")
+    found.where("status = 'invalid'").select("request_id", "menu_item", "reason").write.parquet(_new_run(spark, "quarantine_requests", folder))
+    return found.drop("reason")
 
 
 def saved_search_throughput(spark: SparkSession, folder: str) -> DataFrame:
