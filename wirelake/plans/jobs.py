@@ -19,7 +19,7 @@ from functools import cache, reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wirelake.operators import access_log, anonymize, archive, checksum, connections, filters, http, quality, reassembly, retransmissions, sketches, traffic
+from wirelake.operators import access_log, anonymize, archive, checksum, connections, filters, http, quality, reassembly, retransmissions, services, sketches, traffic
 from wirelake.operators.decode import tcp_flag, tcp_header_complete
 from wirelake.operators.views import hex_dump as render_hex
 from wirelake.operators.views import src_view as build_src_view
@@ -600,6 +600,17 @@ def http_access_log(spark: SparkSession, folder: str) -> DataFrame:
     return access_log.http_access_log(_packets(spark, folder).where(window_predicate(REPORT_WINDOW)))
 
 
+def host_inventory(spark: SparkSession, folder: str) -> DataFrame:
+    """Hosts seen on the report day."""
+    found = services.host_inventory(_packets(spark, folder).where(window_predicate(REPORT_WINDOW)))
+    return found.select("host", "macs", "services", "sensors", "packets", "first_ts_ns", "last_ts_ns")
+
+
+def server_response_times(spark: SparkSession, folder: str) -> DataFrame:
+    """Latency of every TCP service in each minute of the report day."""
+    return services.response_times(_packets(spark, folder).where(window_predicate(REPORT_WINDOW)))
+
+
 # --- approximate aggregates ----------------------------------------------------
 
 
