@@ -35,6 +35,24 @@ def test_stream_reassembly_emits_closed_batches(spark, data_dir):
     assert rows(jobs.stream_tcp_reassembly(spark, folder), cols) == rows(batch, cols)
 
 
+def split_dataset(spark, folder: str) -> str:
+    """A dataset whose records are one table of three part files: made-up
+    packets of two closed requests in one second, one segment sent twice."""
+    second = 1_709_553_600 * 10**9
+    frames = [tcp_frame("10.0.0.1", "10.0.0.2", port, 80, seq, flags, data)
+              for port in (1000, 1001) for seq, flags, data in ((7, ACK, b"ab"), (7, ACK, b"ab"), (9, ACK | 1, b"c"))]
+    rows = [{"sensor": "a", "file_path": "f", "key": k, "value": record(second, frame)} for k, frame in enumerate(frames)]
+    spark.createDataFrame(rows, RAW_RECORD_SCHEMA).repartition(3).write.parquet(f"{folder}/capture_records.parquet")
+    sensors = spark.createDataFrame([("a", 1, "ns", 65535)], "sensor string, link_type int, ts_unit string, snaplen int")
+    sensors.write.parquet(f"{folder}/sensors.parquet")
+    return folder
+
+
+def test_stream_ingest_reads_tables_of_part_files(spark, scratch):
+    found = jobs.stream_ingest_records(spark, split_dataset(spark, scratch))
+    assert sorted(r.record_pos for r in found.collect()) == [0, 1, 2, 3, 4, 5]
+
+
 def test_late_and_repeated_records_count_once(spark, scratch):
     """Made-up packets in three files, the newest first, with a restart."""
     noon = 1_709_553_600

@@ -39,11 +39,12 @@ KEY = ["capture_id", "record_pos"]
 
 
 def record_stream(spark: SparkSession, folder: str, pattern: str = "capture_records*.parquet", max_files: int | None = None) -> DataFrame:
-    """Raw records arriving as Parquet files in ``folder`` (declared schema)."""
-    reader = spark.readStream.schema(RAW_RECORD_SCHEMA).option("pathGlobFilter", pattern)
+    """Raw records arriving in ``folder`` (declared schema), as Parquet files or
+    as tables of many part files whose names match ``pattern``."""
+    reader = spark.readStream.schema(RAW_RECORD_SCHEMA)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
-    return reader.parquet(folder)
+    return reader.parquet(f"{folder.rstrip('/')}/{pattern}")
 
 
 def _batch_sink(path: str):
