@@ -53,6 +53,11 @@ def test_stream_ingest_reads_tables_of_part_files(spark, scratch):
     assert sorted(r.record_pos for r in found.collect()) == [0, 1, 2, 3, 4, 5]
 
 
+def test_stream_retransmission_reads_tables_of_part_files(spark, scratch):
+    found = jobs.stream_retransmission_rate(spark, split_dataset(spark, scratch)).collect()
+    assert [(r.bin, r.duplicate_packets, r.tcp_packets) for r in found] == [(1_709_553_600, 4, 6)]
+
+
 def test_late_and_repeated_records_count_once(spark, scratch):
     """Made-up packets in three files, the newest first, with a restart."""
     noon = 1_709_553_600
