@@ -63,6 +63,11 @@ def test_stream_reassembly_reads_tables_of_part_files(spark, scratch):
     assert sorted((r.src_port, r.segments, r.status, bytes(r.payload)) for r in found) == [(1000, 2, "complete", b"abc"), (1001, 2, "complete", b"abc")]
 
 
+def test_stream_throughput_reads_tables_of_part_files(spark, scratch):
+    found = jobs.stream_throughput(spark, split_dataset(spark, scratch)).collect()
+    assert [(r.bin, r.packets) for r in found] == [(1_709_553_600, 6)]
+
+
 def test_late_and_repeated_records_count_once(spark, scratch):
     """Made-up packets in three files, the newest first, with a restart."""
     noon = 1_709_553_600
