@@ -13,7 +13,7 @@ from wirelake.operators.decode import decode_packets
 from wirelake.operators.http import http_headers
 from wirelake.operators.traffic import rate_pct, top_server_ports
 from wirelake.plans import versions
-from wirelake.plans.ingest import ingest_packets, path_fingerprint
+from wirelake.plans.ingest import ingest_packets, ingest_records, path_fingerprint
 from wirelake.sources.captures import write_captures
 from wirelake.sources.sequence import read_sequence_records
 
@@ -135,3 +135,25 @@ def test_tabs_around_header_values_are_trimmed(spark):
         "capture_id string, src string, dst string, src_port int, dst_port int, batch long, payload binary",
     )
     assert http_headers(stream).first().headers == {"header_host": "site.test", "header_x-part": "a:b"}
+
+
+def test_each_record_is_decoded_once(spark, scratch):
+    decoded = spark.sparkContext.accumulator(0)
+
+    def count(batches):
+        for batch in batches:
+            decoded.add(batch.num_rows)
+            yield batch
+
+    def counted(records):
+        return decode_packets(records.mapInArrow(count, records.schema))
+
+    raw = spark.createDataFrame(
+        [("s1", "f", k, record(k * 10**9, tcp_frame("10.0.0.1", "10.0.0.2", 1000, 80, k, ACK))) for k in range(50)],
+        "sensor string, file_path string, key int, value binary",
+    )
+    records = read_sequence_records(raw, spark.createDataFrame([("s1", 1, "ns")], "sensor string, link_type int, ts_unit string"))
+    assert ingest_records(spark, records, f"{scratch}/t", counted).count() == 50
+    assert decoded.value == 50
+    ingest_records(spark, records, f"{scratch}/t", counted)
+    assert decoded.value == 50

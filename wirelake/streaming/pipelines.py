@@ -30,7 +30,7 @@ from wirelake.functions.timebins import NS_PER_SECOND
 from wirelake.operators.decode import decode_packets, tcp_flag, tcp_header_complete
 from wirelake.operators.reassembly import FLOW, payload_bytes
 from wirelake.operators.traffic import SEGMENT_KEY, rate_pct, retransmission_counts
-from wirelake.plans.ingest import ingest_packets, table_exists
+from wirelake.plans.ingest import ingest_records, table_exists
 from wirelake.plans.reports import window_predicate
 from wirelake.session import ship_package
 from wirelake.sources.sequence import RAW_RECORD_SCHEMA, split_registered, typed_records
@@ -74,7 +74,7 @@ def stream_ingest(spark: SparkSession, stream: DataFrame, sensors: DataFrame, ta
 
     def ingest(batch: DataFrame, batch_id: int) -> None:
         registered, rejected = split_registered(batch.dropDuplicates(["file_path", "key"]), sensors)
-        ingest_packets(spark, decode_packets(typed_records(registered)), table_path)
+        ingest_records(spark, typed_records(registered), table_path)
         rejected.select(
             F.col("file_path").alias("capture_id"), F.col("key").cast("long").alias("record_pos"), "sensor", "reason"
         ).write.mode("overwrite").parquet(f"{quarantine_path}/batch_id={batch_id}")
