@@ -6,11 +6,20 @@ from __future__ import annotations
 import os
 import struct
 
+import pyarrow as pa
 from pyspark.sql import functions as F
 
 from tests.frames import ACK, tcp_frame
 from wirelake.operators.views import capture_record
-from wirelake.sources.captures import capture_inventory, read_capture_dir, read_capture_files, write_captures
+from wirelake.sources.captures import (
+    capture_inventory,
+    file_header,
+    frame_chunks,
+    index_files,
+    read_capture_dir,
+    read_capture_files,
+    write_captures,
+)
 
 FILES = "path string, content binary"
 
@@ -87,3 +96,14 @@ def test_empty_export_writes_header_only(spark, scratch):
     write_captures(empty, f"{scratch}/none")
     names = [f for f in os.listdir(f"{scratch}/none") if f.endswith(".pcap")]
     assert len(names) == 1 and os.path.getsize(f"{scratch}/none/{names[0]}") == 24
+
+
+def test_python_workers_hand_on_large_files_one_by_one():
+    """Three made-up files of one 9 MB record each."""
+    size = 9 << 20
+    content = file_header(size, 1) + struct.pack("<IIII", 1, 2, size, size) + bytes(size)
+    files = pa.record_batch([pa.array(["a", "b", "c"]), pa.array([content] * 3)], ["path", "content"])
+    chunks = list(index_files(iter([files])))
+    assert [c.column("capture_id").to_pylist() for c in chunks] == [["a"], ["b"], ["c"]]
+    whole = pa.Table.from_batches(chunks).combine_chunks().to_batches()
+    assert [(f.num_rows, len(f.column("frame")[0].as_py())) for f in frame_chunks(iter(whole))] == [(1, size)] * 3
