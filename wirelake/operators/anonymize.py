@@ -53,13 +53,16 @@ def _with_new_addresses(packets: DataFrame, secret: str) -> DataFrame:
     return packets.mapInArrow(run, schema)
 
 
-def _checksum(header: Column) -> Column:
-    """The IPv4 checksum of a 20-byte header whose checksum field is left out."""
-    text = F.hex(header)
-    total = sum((u16(text, k) for k in range(2, 18, 2)), u16(text, 0))
-    folded = total.bitwiseAND(0xFFFF) + F.shiftright(total, 16)
-    folded = folded.bitwiseAND(0xFFFF) + F.shiftright(folded, 16)
-    return F.unhex(F.lpad(F.hex(F.lit(0xFFFF) - folded), 4, "0"))
+def _with_checksum(rows: DataFrame, header: Column) -> DataFrame:
+    """Add ``checksum``, of a 20-byte IPv4 header whose checksum field is left out.
+
+    Each step is a column of its own, so that the next ones do not repeat it.
+    """
+    rows = rows.withColumn("sum", F.hex(header))
+    rows = rows.withColumn("sum", sum((u16(F.col("sum"), k) for k in range(2, 18, 2)), u16(F.col("sum"), 0)))
+    for _ in range(2):
+        rows = rows.withColumn("sum", F.col("sum").bitwiseAND(0xFFFF) + F.shiftright("sum", 16))
+    return rows.withColumn("checksum", F.unhex(F.lpad(F.hex(F.lit(0xFFFF) - F.col("sum")), 4, "0"))).drop("sum")
 
 
 def anonymized(packets: DataFrame, secret: str) -> DataFrame:
@@ -86,8 +89,8 @@ def anonymized(packets: DataFrame, secret: str) -> DataFrame:
     rows = _with_new_addresses(rows.select(*columns, F.substring("frame", F.lit(1), end).alias("frame")), secret)
 
     zeros = F.unhex(F.repeat(F.lit("00"), F.greatest(F.col("ip_header_length") - 20, F.lit(0))))
-    fixed = F.concat(cut(F.col("start"), 10), F.col("new_src"), F.col("new_dst"))
-    ipv4 = F.concat(cut(F.col("start"), 10), _checksum(fixed), F.col("new_src"), F.col("new_dst"), zeros)
+    rows = _with_checksum(rows, F.concat(cut(F.col("start"), 10), F.col("new_src"), F.col("new_dst")))
+    ipv4 = F.concat(cut(F.col("start"), 10), F.col("checksum"), F.col("new_src"), F.col("new_dst"), zeros)
     ipv6 = F.concat(cut(F.col("start"), 8), F.col("new_src"), F.col("new_dst"), cut(F.col("start") + 40, F.col("ip_header_length") - 40))
     transport = cut(F.col("l4_offset"), 2**16)
     place = F.when(F.col("protocol") == "TCP", 17).when(F.col("protocol") == "UDP", 7)
