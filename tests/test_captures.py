@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from tests.frames import ACK, tcp_frame
 from wirelake.operators.views import capture_record
+from wirelake.session import apply_job_conf
 from wirelake.sources.captures import (
     capture_inventory,
     file_header,
@@ -107,3 +108,15 @@ def test_python_workers_hand_on_large_files_one_by_one():
     assert [c.column("capture_id").to_pylist() for c in chunks] == [["a"], ["b"], ["c"]]
     whole = pa.Table.from_batches(chunks).combine_chunks().to_batches()
     assert [(f.num_rows, len(f.column("frame")[0].as_py())) for f in frame_chunks(iter(whole))] == [(1, size)] * 3
+
+
+def test_python_workers_get_few_large_rows_at_once(spark):
+    apply_job_conf(spark)
+    rows = spark.range(0, 8, 1, 1).select(F.encode(F.repeat(F.lit("x"), 10 << 20), "utf-8").alias("content"))
+
+    def sizes(batches):
+        for batch in batches:
+            yield pa.record_batch([pa.array([batch.nbytes])], ["n"])
+
+    found = [r.n for r in rows.mapInArrow(sizes, "n long").collect()]
+    assert sum(found) >= 80 << 20 and max(found) <= 48 << 20
