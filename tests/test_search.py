@@ -8,7 +8,8 @@ from tests.frames import ACK, ethernet, ipv4_header, record, tcp_frame, udp_data
 from wirelake.operators.decode import decode_packets
 from wirelake.operators.filters import filter_conversation
 from wirelake.operators.views import register_src_view
-from wirelake.plans.search import run_search_requests, search_and_measure, sql_row_count
+from wirelake.plans import search
+from wirelake.plans.search import pattern_address_hits, run_search_requests, search_and_measure, sql_row_count
 from wirelake.sources.requests import parse_search_requests
 from wirelake.sources.sequence import read_sequence_records
 
@@ -68,3 +69,20 @@ def test_replayed_requests(spark, packets):
         1: ("ok", 6, None), 2: ("ok", 3, None), 3: ("ok", 5, None), 4: ("ok", 5, None), 5: ("ok", 6, None),
         6: ("invalid", None, "failed"), 7: ("invalid", None, "failed"), 8: ("invalid", None, "unreadable"), 9: ("invalid", None, "unreadable"),
     }
+
+
+def test_patterns_of_every_pass_match(spark, monkeypatch):
+    monkeypatch.setattr(search, "MAX_PATTERNS_PER_PASS", 2)
+    addresses = [f"10.0.0.{k}" for k in range(20)]
+    patterns = {r"0\.1$": 1, "^10": 20, "": 20, "x": 0, "1[0-4]$": 5}
+    found = pattern_address_hits(spark.createDataFrame([(a,) for a in addresses], "addr string"), spark.createDataFrame([(p,) for p in patterns], "pattern string"))
+    rows = [tuple(r) for r in found.collect()]
+    assert len(set(rows)) == len(rows) and {p: sum(q == p for q, _ in rows) for p in patterns} == patterns
+
+
+def test_requests_of_one_text_share_a_query(spark, monkeypatch):
+    ran = []
+    monkeypatch.setattr(search, "sql_row_count", lambda _, text: ran.append(text) or len(text))
+    typed = spark.createDataFrame([(1, "ab"), (2, "ab"), (3, "abc")], "request_id long, sql string")
+    assert sorted(map(tuple, search.sql_row_counts(spark, typed).collect())) == [(1, 2), (2, 2), (3, 3)]
+    assert sorted(ran) == ["ab", "abc"]
