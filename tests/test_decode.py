@@ -38,6 +38,16 @@ def decode_values(spark, values, unit="ns"):
     return decode_packets(read_sequence_records(raw, sensors_df(spark, unit))).orderBy("record_pos")
 
 
+def test_headers_are_read_once_by_compiled_code(spark):
+    raw = spark.createDataFrame([("s1", "f", 0, bytearray(TCP_VECTOR))], RAW)
+    shown = spark.conf.get("spark.sql.debug.maxToStringFields")
+    spark.conf.set("spark.sql.debug.maxToStringFields", "1000")
+    plan = decode_packets(read_sequence_records(raw, sensors_df(spark)))._jdf.queryExecution().optimizedPlan().toString()
+    spark.conf.set("spark.sql.debug.maxToStringFields", shown)
+    assert plan.count("conv(") < 80
+    assert int(spark.conf.get("spark.sql.codegen.hugeMethodLimit")) <= 8000  # the JVM interprets longer methods
+
+
 def test_tcp_vector(spark):
     r = decode_values(spark, [TCP_VECTOR]).collect()[0]
     assert r.ts_ns == 1704067207179575000
